@@ -1,0 +1,20 @@
+"""Dimension joins that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every executor.  Beyond it the
+# join falls back to a shuffled sort-merge join chosen by the planner.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    The count reads only the dimension; it runs once per call, so callers that
+    join the same dimension twice call this once and reuse the result.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
