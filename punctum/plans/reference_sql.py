@@ -396,3 +396,129 @@ FROM per_cause c JOIN per_month m ON m.month = c.month JOIN totals t ON t.month
 CAUSE_CONTRIBUTIONS_SQL = f"""WITH s AS ({CAUSE_SHARES_SQL})
 SELECT month, cause, CASE WHEN trains_run = 0 THEN NULL
                           ELSE share * late_arrivals / trains_run END AS contribution FROM s"""
+
+_HAVERSINE = """2 * 6371.0088 * asin(least(1.0, sqrt(
+    pow(sin((radians(pl.lat) - radians(p.latitude)) / 2), 2)
+    + cos(radians(p.latitude)) * cos(radians(pl.lat))
+      * pow(sin((radians(pl.lon) - radians(p.longitude)) / 2), 2))))"""
+
+# Nearest place of every distinct weather position, by brute force over all places.
+GEOCODE_WEATHER_POINTS_SQL = f"""
+WITH pts AS (SELECT DISTINCT latitude, longitude FROM weather_obs
+             WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+near AS (
+  SELECT p.latitude, p.longitude, arg_min(pl.place_id, ({_HAVERSINE}, pl.place_id)) AS place_id
+  FROM pts p, places pl GROUP BY p.latitude, p.longitude)
+SELECT n.latitude, n.longitude, n.place_id, pl.admin_name, a.region_name
+FROM near n JOIN places pl ON pl.place_id = n.place_id
+LEFT JOIN region_aliases a ON a.admin_name = pl.admin_name"""
+
+# Metric daily weather per region.
+WEATHER_DAILY_SQL = f"""
+WITH obs AS (
+  SELECT obs_date, latitude, longitude,
+    {', '.join(f"CASE WHEN {c} IN (99.99, 999.9, 9999.9) THEN NULL ELSE {c} END AS {c}"
+               for c in ("gust_kn", "temp_max_f", "temp_min_f", "prcp_in", "sndp_in", "visib_mi"))},
+    {', '.join(f"substr(frshtt, {i + 1}, 1) = '1' AS {f}"
+               for i, f in enumerate(("frost", "rain", "snow", "hail", "thunder", "tornado")))}
+  FROM weather_obs WHERE elevation_m < 500),
+geo AS ({GEOCODE_WEATHER_POINTS_SQL})
+SELECT g.region_name AS region, o.obs_date,
+  max(gust_kn) * 1.852 AS gust_max, (max(temp_max_f) - 32) * 5.0 / 9.0 AS temp_max,
+  (min(temp_min_f) - 32) * 5.0 / 9.0 AS temp_min, avg(prcp_in) * 25.4 AS prcp_mean,
+  avg(sndp_in) * 2.54 AS sndp_mean, avg(visib_mi) * 1.60934 AS visib_mean,
+  bool_or(frost) AS frost, bool_or(rain) AS rain, bool_or(snow) AS snow, bool_or(hail) AS hail,
+  bool_or(thunder) AS thunder, bool_or(tornado) AS tornado
+FROM obs o JOIN geo g ON g.latitude = o.latitude AND g.longitude = o.longitude
+WHERE g.region_name IS NOT NULL GROUP BY g.region_name, o.obs_date"""
+
+MONTHLY_CLIMATE_SQL = f"""WITH w AS ({WEATHER_DAILY_SQL})
+SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month, region,
+  avg(gust_max) AS gust_max, avg(temp_max) AS temp_max, avg(temp_min) AS temp_min,
+  avg(prcp_mean) AS prcp_mean, avg(sndp_mean) AS sndp_mean
+FROM w GROUP BY ALL"""
+
+NATIONAL_CLIMATE_SQL = f"""WITH m AS ({MONTHLY_CLIMATE_SQL})
+SELECT year, month, avg(gust_max) AS gust_max, avg(temp_max) AS temp_max, avg(temp_min) AS temp_min,
+  avg(prcp_mean) AS prcp_mean, avg(sndp_mean) AS sndp_mean FROM m GROUP BY year, month"""
+
+# Enriched trips with the weather of their destination region on their service date.
+WEATHERED_TRIPS_SQL = f"""WITH e AS ({ENRICHED_TRIPS_SQL}), w AS ({WEATHER_DAILY_SQL})
+SELECT e.*, w.gust_max, w.temp_max, w.temp_min, w.prcp_mean, w.sndp_mean, w.visib_mean,
+  w.frost, w.rain, w.snow, w.thunder
+FROM e LEFT JOIN w ON w.region = e.dest_region AND w.obs_date = e.service_date"""
+
+
+def _bin_report(value, edges, labels):
+    cases = " ".join(
+        f"WHEN v >= {lo}" + (f" AND v < {hi}" if hi is not None else "") + f" THEN {i}"
+        for i, (lo, hi) in enumerate(zip(edges, list(edges[1:]) + [None])) if lo is not None)
+    values = ", ".join(f"({i}, '{lab}')" for i, lab in enumerate(labels))
+    return f"""WITH t AS ({WEATHERED_TRIPS_SQL}),
+b AS (SELECT CASE {cases} END AS bin, arr_delay FROM (SELECT {value} AS v, arr_delay FROM t)),
+s AS (SELECT bin, {FULL_INDICATORS} FROM b WHERE bin IS NOT NULL GROUP BY bin),
+bins AS (SELECT * FROM (VALUES {values}) v(bin, label))
+SELECT CAST(bins.bin AS INTEGER) AS bin, bins.label, s.mean_delay, s.median_delay, s.rate_5,
+  s.rate_10, s.rate_15, s.rate_30, s.rate_60, coalesce(s.trips, 0) AS trips
+FROM bins LEFT JOIN s ON s.bin = bins.bin"""
+
+
+DELAYS_BY_SNOW_DEPTH_SQL = _bin_report(
+    "coalesce(sndp_mean, 0)", [0, 1, 20, 100], ["[0, 1[", "[1, 20[", "[20, 100[", "[100, +inf["])
+DELAYS_BY_WIND_GUST_SQL = _bin_report(
+    "gust_max", [0, 30, 40, 50, 60, 70, 80],
+    ["[0, 30[", "[30, 40[", "[40, 50[", "[50, 60[", "[60, 70[", "[70, 80[", "[80, +inf["])
+DELAYS_BY_RAINFALL_SQL = _bin_report(
+    "coalesce(prcp_mean, 0)", [0, 5, 10, 15], ["[0, 5[", "[5, 10[", "[10, 15[", "[15, +inf["])
+DELAYS_BY_MAX_TEMPERATURE_SQL = _bin_report(
+    "temp_max", [0, 5, 10, 15, 20, 25, 30, 35],
+    ["[0, 5[", "[5, 10[", "[10, 15[", "[15, 20[", "[20, 25[", "[25, 30[", "[30, 35[", "[35, +inf["])
+DELAYS_BY_MIN_TEMPERATURE_SQL = _bin_report(
+    "temp_min", [-15, -5, 0, 5, 10, 15],
+    ["[-15, -5[", "[-5, 0[", "[0, 5[", "[5, 10[", "[10, 15[", "[15, +inf["])
+DELAYS_BY_VISIBILITY_SQL = _bin_report(
+    "coalesce(visib_mean, 0)", [0, 10, 11, 12, 13, 14, 15],
+    ["[0, 10[", "[10, 11[", "[11, 12[", "[12, 13[", "[13, 14[", "[14, 15[", "[15, +inf["])
+
+DELAYS_BY_WEATHER_EVENT_SQL = f"""WITH t AS ({WEATHERED_TRIPS_SQL}),
+long AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{e}' AS event, {e} AS present, arr_delay FROM t"
+    for e in ("thunder", "snow", "rain", "frost")) + f""")
+SELECT event, present, {FULL_INDICATORS} FROM long WHERE present IS NOT NULL GROUP BY event, present"""
+
+CLASSIFY_AXIS_SQL = f"""WITH e AS ({ENRICHED_TRIPS_SQL})
+SELECT e.*, coalesce(s.axis, g.axis) AS axis
+FROM e
+LEFT JOIN (SELECT DISTINCT service_label, dest_region, axis FROM axis_rules
+           WHERE dest_region IS NOT NULL) s
+  ON s.service_label = e.arr_service AND s.dest_region = e.dest_region
+LEFT JOIN (SELECT DISTINCT service_label, axis FROM axis_rules WHERE dest_region IS NULL) g
+  ON g.service_label = e.arr_service
+WHERE starts_with(e.origin_name, 'Aurel') AND starts_with(e.arr_service, 'HST')"""
+
+DELAYS_BY_AXIS_SQL = f"""WITH a AS ({CLASSIFY_AXIS_SQL})
+SELECT axis, {FULL_INDICATORS} FROM a WHERE axis IS NOT NULL GROUP BY axis"""
+
+STOP_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS nulls, count(*) AS rows FROM stop_events"
+    for c in ("trip_id", "service_date", "train_number", "origin_code", "origin_point_type",
+              "origin_name", "dest_code", "dest_point_type", "dest_name", "operator_code",
+              "operator_name", "service_code", "service_label", "stop_rank", "point_code",
+              "point_type", "point_name", "line_code", "kilometre_point", "distance_m",
+              "event_type", "scheduled_at", "observed_at", "estimated_at", "engine_id",
+              "composition", "traction", "service_family", "file_year", "line_no"))
+
+MOST_COMPLETE_STOPS_SQL = f"""
+SELECT * EXCLUDE (rn, is_dep, is_arr) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY {', '.join(_KEY)}, role
+    ORDER BY (scheduled_at IS NOT NULL)::INT + (observed_at IS NOT NULL)::INT
+             + (estimated_at IS NOT NULL)::INT DESC, line_no) AS rn
+  FROM (SELECT *, CASE WHEN is_dep AND NOT is_arr THEN 'departure'
+                       WHEN is_arr AND NOT is_dep THEN 'arrival' END AS role
+        FROM (SELECT *,
+          coalesce(point_code = origin_code AND event_type IN ('D', 'P', 'I'), false) AS is_dep,
+          coalesce(point_code = dest_code AND event_type IN ('A', 'P', 'I'), false) AS is_arr
+          FROM stop_events))
+  WHERE role IS NOT NULL)
+WHERE rn = 1"""

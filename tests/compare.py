@@ -13,7 +13,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
