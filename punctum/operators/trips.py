@@ -79,9 +79,16 @@ def assemble_trips(tagged: DataFrame, dep_values: Sequence[str], arr_values: Seq
     return trips.withColumnRenamed("file_year", "year")
 
 
+TRIP_VALUES = ["service_label", "engine_id", "scheduled_at", "observed_at", "distance_m"]
+
+
 def build_trips(stops: DataFrame) -> DataFrame:
     """Clean trips: the key, both endpoints' service, engine and times, and the distance."""
-    tagged = tag_endpoints(drop_incomplete(stops))
+    return trips_from_tagged(tag_endpoints(drop_incomplete(stops)))
+
+
+def trips_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Pivot tagged endpoint rows (with ``role`` and ``line_no``) into one row per trip."""
     t = assemble_trips(
         tagged,
         dep_values=["service_label", "engine_id", "scheduled_at", "observed_at"],
