@@ -49,8 +49,8 @@ def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0) -
     ``points`` has distinct ``latitude``, ``longitude``; ``places`` has
     ``place_id``, ``lat``, ``lon`` and ``admin_name``.  Returns the points with
     ``place_id``, ``admin_name`` and ``distance_km`` (null only when there is no
-    place at all).  Each widening round is checkpointed, so a lost executor
-    recomputes one round, not the whole search.
+    place at all).  Each round's small result is cached; a lost executor
+    recomputes only what it lost from the lineage.
     """
     ncols = int(math.ceil(360.0 / cell_deg))
     pi, pj = _cells(F.col("lat"), F.col("lon"), cell_deg, ncols)
@@ -83,10 +83,11 @@ def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0) -
         final = k >= max_k or 2 * k + 1 >= ncols and k * cell_deg >= 180
         if final:
             evaluated = evaluated.withColumn("_ok", F.lit(True))
-        evaluated = evaluated.checkpoint()
+        # One small job per round: it materialises the round and counts what is left.
+        evaluated = evaluated.cache()
         done.append(evaluated.filter("_ok"))
         pending = evaluated.filter(~F.col("_ok")).select("latitude", "longitude", "_ci", "_cj")
-        if final or pending.isEmpty():
+        if final or pending.count() == 0:
             break
         k = 2 * k + 1
     result = done[0]

@@ -522,3 +522,14 @@ SELECT * EXCLUDE (rn, is_dep, is_arr) FROM (
           FROM stop_events))
   WHERE role IS NOT NULL)
 WHERE rn = 1"""
+
+STACK_YEARS_SQL = f"""SELECT * FROM ({CLEAN_TRIPS_SQL}) WHERE year BETWEEN 2019 AND 2024"""
+
+LIVE_DELAY_KPIS_SQL = f"""{_TRIPS}
+SELECT service_date, operator_name, count(*) AS trips, avg(arr_delay) AS mean_delay,
+  CAST(count_if(arr_delay >= 5) AS DOUBLE) / count(*) AS rate_5,
+  CAST(count_if(arr_delay >= 15) AS DOUBLE) / count(*) AS rate_15
+FROM trips WHERE operator_name IS NOT NULL GROUP BY service_date, operator_name"""
+
+DELAYS_BY_HOLIDAY_SQL = f"""{_ENRICHED}
+SELECT is_holiday, {FULL_INDICATORS} FROM enriched WHERE is_holiday IS NOT NULL GROUP BY is_holiday"""

@@ -237,6 +237,11 @@ def delays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by(spark, data_dir, "month").orderBy("month")
 
 
+def delays_by_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay indicators on public holidays against other days."""
+    return _by(spark, data_dir, "is_holiday").orderBy("is_holiday")
+
+
 def delays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay indicators per weekday, Monday 0."""
     return _by(spark, data_dir, "weekday").orderBy("weekday")
