@@ -66,6 +66,32 @@ def bucket_kpis(spark: SparkSession, trips: DataFrame, value: Sequence[float] |
     return out.orderBy("bin")
 
 
+def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """Rows with a non-null ``value`` and its bin among ``bins`` equal-width bins, closed right.
+
+    Edges run from the minimum to the maximum of ``value``: bin i holds
+    (e_i, e_i+1], and the first bin also holds the minimum.  Adds ``bin``,
+    ``lower`` and ``upper``.  The minimum and maximum are scalar subqueries,
+    evaluated once and used as constants.
+    """
+    v = F.col(value).cast("double")
+    present = df.filter(F.col(value).isNotNull())
+    bounds = present.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    width = (hi - lo) / F.lit(float(bins))
+
+    def edge(i):
+        return F.when(i >= F.lit(bins), hi).otherwise(lo + width * i)
+
+    raw = F.least(F.greatest(F.ceil((v - lo) / width).cast("int") - 1, F.lit(0)), F.lit(bins - 1))
+    # Settle values that rounding puts on the wrong side of an edge.
+    fixed = (F.when((raw > 0) & (v <= edge(raw)), raw - 1)
+             .when((raw < bins - 1) & (v > edge(raw + 1)), raw + 1)
+             .otherwise(raw))
+    out = present.withColumn("bin", F.when(hi == lo, F.lit(0)).otherwise(fixed))
+    return out.withColumns({"lower": edge(F.col("bin")), "upper": edge(F.col("bin") + 1)})
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """First ``k`` rows in ``order``; callers include a unique key so ties are decided."""
     return df.orderBy(*order).limit(k)

@@ -16,7 +16,9 @@ from punctum import presets
 from punctum.functions import route_label
 from punctum.operators.calendar import week_calendar
 from punctum.operators.joins import broadcast_if_small
-from punctum.operators.kpis import delay_kpis, mask_low_support, min_support, top_k
+from punctum.operators.kpis import (
+    delay_kpis, equal_width_bins, mask_low_support, min_support, top_k,
+)
 from punctum.plans import inputs
 from punctum.sources import read_table
 
@@ -86,33 +88,11 @@ def delays_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delays_by_distance(spark: SparkSession, data_dir: str, bins: int = 10,
                        support: int = 5000) -> DataFrame:
-    """Indicators over equal-width distance bins, closed right, keeping well-supported bins.
-
-    The minimum and maximum are scalar subqueries, evaluated once and inlined
-    as constants into the binning expression.
-    """
+    """Indicators over equal-width distance bins, closed right, keeping well-supported bins."""
     trips = inputs.enriched_trips(spark, data_dir)
-    bounds = trips.agg(F.min("distance_m").cast("double").alias("lo"),
-                       F.max("distance_m").cast("double").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    d = F.col("distance_m").cast("double")
-
-    def edge(i):
-        return F.when(F.lit(i) >= F.lit(bins), hi).otherwise(lo + width * i)
-
-    raw = F.greatest(F.ceil((d - lo) / width).cast("int") - 1, F.lit(0))
-    raw = F.least(raw, F.lit(bins - 1))
-    # Correct rounding at the edges so membership follows (e_i, e_i+1] exactly.
-    fixed = (F.when((raw > 0) & (d <= edge(raw)), raw - 1)
-             .when((raw < bins - 1) & (d > edge(raw + 1)), raw + 1)
-             .otherwise(raw))
-    binned = trips.filter(F.col("distance_m").isNotNull()).withColumn(
-        "bin", F.when(hi == lo, F.lit(0)).otherwise(fixed))
-    stats = delay_kpis(binned, ["bin"])
-    out = stats.withColumns({"lower": edge(F.col("bin")), "upper": edge(F.col("bin") + 1)})
-    out = out.withColumn("label", F.format_string(
+    binned = equal_width_bins(trips, "distance_m", bins)
+    stats = delay_kpis(binned, ["bin", "lower", "upper"])
+    out = stats.withColumn("label", F.format_string(
         "%d - %d", (F.col("lower") / 1000).cast("bigint"), (F.col("upper") / 1000).cast("bigint")))
     out = min_support(out, support)
     return out.select("bin", "lower", "upper", "label", "mean_delay", "median_delay",
