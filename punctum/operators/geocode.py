@@ -79,7 +79,8 @@ def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0) -
                 .groupBy("latitude", "longitude")
                 .agg(F.min(F.struct("_d", "place_id", "admin_name")).alias("_best")))
         evaluated = (pending.join(best, ["latitude", "longitude"], "left")
-                     .withColumn("_ok", F.col("_best._d") < _guarantee_km(k, cell_deg, ncols)))
+                     .withColumn("_ok", F.coalesce(F.col("_best._d") < _guarantee_km(k, cell_deg, ncols),
+                                                   F.lit(False))))
         final = k >= max_k or 2 * k + 1 >= ncols and k * cell_deg >= 180
         if final:
             evaluated = evaluated.withColumn("_ok", F.lit(True))
