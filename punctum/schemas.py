@@ -96,3 +96,19 @@ WEATHER_COLUMNS = ["gust_max", "temp_max", "temp_min", "prcp_mean", "sndp_mean",
                    "frost", "rain", "snow", "thunder"]
 
 WEATHERED_COLUMNS = ENRICHED_COLUMNS + WEATHER_COLUMNS
+
+TRIPS = _struct(
+    ("service_family", S), ("year", I), ("trip_id", S), ("service_date", DT), ("train_number", S),
+    ("origin_code", S), ("origin_name", S), ("dest_code", S), ("dest_name", S), ("operator_name", S),
+    ("dep_service", S), ("arr_service", S), ("dep_engine", S), ("arr_engine", S),
+    ("dep_scheduled", TS), ("dep_observed", TS), ("arr_scheduled", TS), ("arr_observed", TS),
+    ("distance_m", L), ("dep_delay", D), ("arr_delay", D),
+    ("late_5", B), ("late_10", B), ("late_15", B), ("late_30", B), ("late_60", B),
+    ("scheduled_duration", D), ("observed_duration", D), ("duration_class", S),
+    ("month", I), ("iso_week", I), ("weekday", I), ("dep_hour", I), ("arr_hour", I),
+)
+
+LIVE_INDICATORS = _struct(
+    ("service_date", DT), ("operator_name", S), ("trips", L), ("mean_delay", D), ("rate_5", D),
+    ("rate_15", D),
+)

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from punctum.operators.trips import (
     STOP_KEY, TRIP_VALUES, add_delay_features, drop_incomplete, tag_endpoints, trips_from_tagged,
 )
-from punctum.schemas import STOP_EVENTS, TRIP_COLUMNS
+from pyspark.sql import types as T
+
+from punctum.schemas import LIVE_INDICATORS, STOP_EVENTS, TRIP_COLUMNS, TRIPS
 
 MONTH = "service_month"
 STATE_COLUMNS = [*STOP_KEY, "role", "line_no", *TRIP_VALUES]
@@ -121,12 +123,16 @@ def run_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, state_
         raise query.exception()
 
 
+def _with_month(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(MONTH, T.IntegerType(), True)])
+
+
 def read_trip_table(spark: SparkSession, trips_path: str) -> DataFrame:
-    """The upserted trip table, in the clean trip columns."""
-    return spark.read.parquet(trips_path).select(*TRIP_COLUMNS)
+    """The upserted trip table, in the clean trip columns (empty before the first trip)."""
+    return spark.read.schema(_with_month(TRIPS)).parquet(trips_path).select(*TRIP_COLUMNS)
 
 
 def read_live_indicators(spark: SparkSession, kpi_path: str) -> DataFrame:
-    """The live indicator table."""
-    return spark.read.parquet(kpi_path).select("service_date", "operator_name", "trips",
-                                               "mean_delay", "rate_5", "rate_15")
+    """The live indicator table (empty before the first trip)."""
+    return (spark.read.schema(_with_month(LIVE_INDICATORS)).parquet(kpi_path)
+            .select(*LIVE_INDICATORS.fieldNames()))
