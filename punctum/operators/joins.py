@@ -13,8 +13,16 @@ MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
 
-    The count reads only the dimension; it runs once per call, so callers that
-    join the same dimension twice call this once and reuse the result.
+    The dimension is cached while it is counted, so the join that follows
+    reads the counted rows instead of computing the dimension again; a
+    dimension over the bound is released and joined by a shuffle instead.
+    Callers that join the same dimension twice call this once.  Identical
+    dimensions share one cache within a session; after replacing input files,
+    ``spark.catalog.clearCache()`` drops it.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    cached = dim.cache()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return dim

@@ -32,8 +32,15 @@ STOP_KEY = ["service_family", "file_year", "trip_id", "service_date", "train_num
 
 
 def drop_incomplete(stops: DataFrame, columns: Sequence[str] = REQUIRED_STOP_COLUMNS) -> DataFrame:
-    """Keep stop rows with a value in every one of ``columns``."""
-    return stops.dropna(how="any", subset=list(columns))
+    """Keep stop rows with a value in every one of ``columns``.
+
+    Written as one ``IS NOT NULL`` per column so that each reaches the Parquet
+    scan as a pushed filter.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return stops.filter(cond)
 
 
 def endpoint_role(point_code="point_code", origin_code="origin_code", dest_code="dest_code",

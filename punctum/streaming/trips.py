@@ -26,6 +26,7 @@ from punctum.operators.trips import (
 )
 from pyspark.sql import types as T
 
+from punctum.sources import write_partitioned
 from punctum.schemas import LIVE_INDICATORS, STOP_EVENTS, TRIP_COLUMNS, TRIPS
 
 MONTH = "service_month"
@@ -50,8 +51,7 @@ def _read_months(spark: SparkSession, path: str, months: list[int]) -> DataFrame
 
 
 def _replace_months(df: DataFrame, path: str) -> None:
-    (df.repartition(MONTH).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy(MONTH).parquet(path))
+    write_partitioned(df, path, [MONTH])
 
 
 def merge_endpoints(ends: DataFrame, state_path: str, months: list[int]) -> DataFrame:
