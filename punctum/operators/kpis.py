@@ -46,6 +46,11 @@ def min_support(stats: DataFrame, n: int, count_col: str = "trips") -> DataFrame
     return stats.filter(F.col(count_col) > F.lit(n))
 
 
+def kpi_total(stats: DataFrame, count_col: str = "trips") -> DataFrame:
+    """Trips covered by the groups of ``stats`` (for instance, those left after a support filter)."""
+    return stats.agg(F.coalesce(F.sum(count_col), F.lit(0)).alias(count_col))
+
+
 def mask_low_support(stats: DataFrame, n: int, columns: Sequence[str],
                      count_col: str = "trips") -> DataFrame:
     """Null the given indicators of groups whose count is below ``n``; keep the rows."""

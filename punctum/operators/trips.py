@@ -89,17 +89,22 @@ def assemble_trips(tagged: DataFrame, dep_values: Sequence[str], arr_values: Seq
 TRIP_VALUES = ["service_label", "engine_id", "scheduled_at", "observed_at", "distance_m"]
 
 
-def build_trips(stops: DataFrame) -> DataFrame:
+def build_trips(stops: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """Clean trips: the key, both endpoints' service, engine and times, and the distance."""
-    return trips_from_tagged(tag_endpoints(drop_incomplete(stops)))
+    return trips_from_tagged(tag_endpoints(drop_incomplete(stops)), order)
 
 
-def trips_from_tagged(tagged: DataFrame) -> DataFrame:
-    """Pivot tagged endpoint rows (with ``role`` and ``line_no``) into one row per trip."""
+def trips_from_tagged(tagged: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+    """Pivot tagged endpoint rows (with ``role`` and ``line_no``) into one row per trip.
+
+    ``order`` ranks the rows of a trip and role (default: ``line_no``); raw CSV
+    deliveries pass their file, block and position columns.
+    """
     t = assemble_trips(
         tagged,
         dep_values=["service_label", "engine_id", "scheduled_at", "observed_at"],
         arr_values=["service_label", "engine_id", "scheduled_at", "observed_at", "distance_m"],
+        order=order,
     )
     return t.select(
         *TRIP_KEY,
@@ -138,9 +143,14 @@ def add_delay_features(trips: DataFrame, thresholds: Sequence[int] = presets.LAT
     })
 
 
-def trips_from_stops(stops: DataFrame) -> DataFrame:
+def trips_from_stops(stops: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """The clean trip table: assembly plus derived delay and calendar columns."""
-    return add_delay_features(build_trips(stops)).select(*TRIP_COLUMNS)
+    return add_delay_features(build_trips(stops, order)).select(*TRIP_COLUMNS)
+
+
+def delivery_order() -> list[Column]:
+    """Row order of raw CSV deliveries: file, block within the file, position in the block."""
+    return [F.col("source_file"), F.col("source_block"), F.col("line_no")]
 
 
 DETAILED_COLUMNS = TRIP_KEY + [

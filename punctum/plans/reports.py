@@ -159,10 +159,13 @@ def busiest_routes(spark: SparkSession, data_dir: str, origin_prefix: str | None
     return top_k(_routes(spark, data_dir, origin_prefix), k, [F.desc("trips"), F.asc("route")])
 
 
-def runs_distribution(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
-    """Histogram of trips per train number in bins of ``width``, empty bins included."""
-    runs = (inputs.clean_trips(spark, data_dir).dropna(subset=["train_number"])
-            .groupBy("train_number").agg(F.count(F.lit(1)).alias("n")))
+def runs_distribution(spark: SparkSession, data_dir: str, width: int = 10,
+                      per: str = "train_number") -> DataFrame:
+    """Histogram of trips per train number (or per ``route``) in bins of ``width``, empty bins kept."""
+    trips = inputs.clean_trips(spark, data_dir)
+    if per == "route":
+        trips = trips.withColumn("route", route_label("origin_name", "dest_name"))
+    runs = trips.dropna(subset=[per]).groupBy(per).agg(F.count(F.lit(1)).alias("n"))
     hist = runs.groupBy((F.col("n") / width).cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("train_numbers"))
     top = hist.agg(F.max("bin")).scalar()
