@@ -4,14 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows, that is shipped to every executor.  Beyond it the
-# join falls back to a shuffled sort-merge join chosen by the planner.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in estimated bytes, that is shipped to every executor.
+# Beyond it the join falls back to a shuffled sort-merge join chosen by the planner.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Assumed width of a text value, in bytes, when estimating a row's size.
+TEXT_BYTES = 48
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
+
+def row_bytes(schema: T.DataType) -> int:
+    """A generous estimate of the in-memory width of one row of ``schema``."""
+    if isinstance(schema, T.StructType):
+        return sum(row_bytes(f.dataType) for f in schema.fields) + 8
+    if isinstance(schema, (T.StringType, T.BinaryType)):
+        return TEXT_BYTES
+    if isinstance(schema, (T.ArrayType, T.MapType)):
+        return 8 * TEXT_BYTES
+    return 8
+
+
+def broadcast_if_small(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(dim)`` when its row count times its estimated row width fits ``max_bytes``.
 
     The dimension is cached while it is counted, so the join that follows
     reads the counted rows instead of computing the dimension again; a
@@ -20,6 +35,7 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
     dimensions share one cache within a session; after replacing input files,
     ``spark.catalog.clearCache()`` drops it.
     """
+    max_rows = max(1, max_bytes // row_bytes(dim.schema))
     cached = dim.cache()
     n = cached.limit(max_rows + 1).count()
     if n <= max_rows:

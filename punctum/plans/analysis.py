@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punctum import presets
-from punctum.config import new_work_dir
+from punctum.config import new_work_dir, reliable_checkpoint
 from punctum.operators.joins import broadcast_if_small
 from punctum.operators.kpis import delay_kpis
 from punctum.operators.stats import (
@@ -56,7 +56,7 @@ def encode_features(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The codes table of every text, date and time column, and ``df`` with those columns coded."""
     cols = text_columns(df)
     as_text = df.select(*[_as_text(df, c).alias(c) for c in cols])
-    codes = ordinal_codes(as_text, cols).checkpoint()
+    codes = reliable_checkpoint(ordinal_codes(as_text, cols))
     out = df.select(*[(_as_text(df, c).alias(c) if c in cols else F.col(c)) for c in df.columns])
     for c in cols:
         d = broadcast_if_small(codes.filter((F.col("column_name") == c) & F.col("value").isNotNull())
@@ -80,7 +80,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = inputs.enriched_trips(spark, data_dir).drop("delay_class")
     _, coded = encode_features(trips)
     cols = trips.columns
-    coded = numeric(coded, cols).checkpoint()
+    coded = reliable_checkpoint(numeric(coded, cols))
     corr = correlation_matrix(coded, cols)
     excluded = {"dep_delay", "arr_delay", *LATE_FLAGS}
     ranked = rank_against(corr, "late_15", [c for c in cols if c not in excluded])
@@ -96,7 +96,7 @@ def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among delay and weather columns, weather ranked against late_15."""
     trips = inputs.weathered_trips(spark, data_dir)
     cols = ["dep_delay", "arr_delay", *LATE_FLAGS, *WEATHER_NUMERIC, *WEATHER_FLAGS]
-    corr = correlation_matrix(numeric(trips, cols).checkpoint(), cols)
+    corr = correlation_matrix(reliable_checkpoint(numeric(trips, cols)), cols)
     return rank_against(corr, "late_15", WEATHER_NUMERIC + WEATHER_FLAGS)
 
 

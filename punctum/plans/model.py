@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctum.config import new_work_dir
+from punctum.config import new_work_dir, reliable_checkpoint
 from punctum.plans import inputs
 
 # Text features known before departure: service, route ends and the timetable class.
@@ -60,7 +60,7 @@ def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
 def delay_model(spark: SparkSession, data_dir: str, holdout_year: int = 2024,
                 model_path: str | None = None) -> DataFrame:
     """Fit on earlier years, save the model, and score every trip of the held-out year."""
-    trips = inputs.weathered_trips(spark, data_dir).checkpoint()
+    trips = reliable_checkpoint(inputs.weathered_trips(spark, data_dir))
     model = fit_delay_model(trips, holdout_year)
     model.write().overwrite().save(model_path or new_work_dir(spark, "delay_model"))
     return score(model, trips.filter(F.col("year") == holdout_year))

@@ -20,14 +20,14 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from punctum.config import reliable_checkpoint
 from punctum.operators.trips import (
     STOP_KEY, TRIP_VALUES, add_delay_features, drop_incomplete, tag_endpoints, trips_from_tagged,
 )
-from pyspark.sql import types as T
-
-from punctum.sources import write_partitioned
 from punctum.schemas import LIVE_INDICATORS, STOP_EVENTS, TRIP_COLUMNS, TRIPS
+from punctum.sources import write_partitioned
 
 MONTH = "service_month"
 STATE_COLUMNS = [*STOP_KEY, "role", "line_no", *TRIP_VALUES]
@@ -63,7 +63,7 @@ def merge_endpoints(ends: DataFrame, state_path: str, months: list[int]) -> Data
         F.min(F.struct("line_no", *TRIP_VALUES)).alias("b"))
     merged = best.select(*STOP_KEY, "role", "b.line_no", *[f"b.{v}" for v in TRIP_VALUES], MONTH)
     # Materialise before replacing the partitions it was read from.
-    merged = merged.checkpoint()
+    merged = reliable_checkpoint(merged)
     _replace_months(merged, state_path)
     return merged
 
@@ -89,12 +89,12 @@ def batch_handler(state_path: str, trips_path: str, kpi_path: str | None = None
     """The ``foreachBatch`` function: merge endpoints, upsert trips, refresh indicators."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ends = endpoint_rows(batch).checkpoint()
+        ends = reliable_checkpoint(endpoint_rows(batch))
         months = sorted(int(r[0]) for r in ends.select(MONTH).distinct().collect())
         if not months:
             return
         merged = merge_endpoints(ends, state_path, months)
-        trips = trips_of_state(merged).checkpoint()
+        trips = reliable_checkpoint(trips_of_state(merged))
         _replace_months(trips, trips_path)
         if kpi_path is not None:
             _replace_months(live_indicators(trips), kpi_path)
