@@ -11,8 +11,10 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
     if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
