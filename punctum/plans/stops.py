@@ -32,16 +32,14 @@ def stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_growth_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delay changes from one timed point to the next, by position in the trip.
 
-    The rows of one trip run are clustered once (by trip id, date and file
-    year); both the choice of one row per position and the step-to-step
-    difference reuse that clustering, so this costs one shuffle plus the final
-    per-position aggregate.
+    Repeated rows of one position collapse map-side in the first aggregate,
+    so each trip reaches the step-to-step window with at most one row per
+    position, however many deliveries repeated it.
     """
     stops = inputs.stops(spark, data_dir).filter(
         F.col("scheduled_at").isNotNull() & F.col("observed_at").isNotNull())
     rows = stops.select(*TRIP_RUN, "stop_rank", "line_no",
                         minutes_between("scheduled_at", "observed_at").alias("delay"))
-    rows = rows.repartition(*TRIP_RUN)
     first = rows.groupBy(*TRIP_RUN, "stop_rank").agg(
         F.min(F.struct("line_no", "delay")).alias("r")).select(*TRIP_RUN, "stop_rank", "r.delay")
     w = Window.partitionBy(*TRIP_RUN).orderBy(F.asc_nulls_last("stop_rank"))
