@@ -11,12 +11,14 @@ from pyspark.sql import types as T
 from punctum import presets
 from punctum.config import new_work_dir, reliable_checkpoint
 from punctum.operators.joins import broadcast_if_small
-from punctum.operators.kpis import delay_kpis
+from punctum.functions import bin_index
 from punctum.operators.stats import (
-    correlation_matrix, describe, gaussian_density, numeric, ordinal_codes, rank_against,
+    correlation_matrix, correlation_pairs, describe, gaussian_density, numeric, ordinal_codes,
+    rank_against,
 )
 from punctum.plans import inputs
 from punctum.plans.reports import delays_by_destination_region
+from punctum.schemas import TRIP_KEY
 from punctum.sources import write_table
 
 DELAY_MEASURES = ["dep_delay", "arr_delay", "scheduled_duration", "observed_duration", "distance_m"]
@@ -112,14 +114,12 @@ WEATHER_BINS = {
 
 def binned_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of arrival delay and the 15-minute flag with zero-filled weather bin ordinals."""
-    from punctum.functions import bin_index
     trips = inputs.weathered_trips(spark, data_dir)
     feats = {name: F.coalesce(bin_index(col, edges), F.lit(0)).cast("double")
              for name, (col, edges) in WEATHER_BINS.items()}
     feats["sndp_mean"] = F.coalesce("sndp_mean", F.lit(0.0))
     table = trips.select(*[v.alias(k) for k, v in feats.items()], "arr_delay",
                          F.col("late_15").cast("int").cast("double").alias("late_15"))
-    from punctum.operators.stats import correlation_pairs
     pairs = [(f, t) for f in feats for t in ("arr_delay", "late_15")]
     out = correlation_pairs(table, pairs)
     return out.select(F.col("a").alias("feature"), F.col("b").alias("target"), "corr")
@@ -221,8 +221,6 @@ def balanced_weather_sample(spark: SparkSession, data_dir: str, seed: int = 42,
     with probability ``other_fraction``.  The draw is a hash of the seed and
     the trip key, so it does not depend on partitioning or task retries.
     """
-    from punctum.functions import bin_index
-    from punctum.schemas import TRIP_KEY
     trips = inputs.weathered_trips(spark, data_dir)
     trips = trips.withColumn("rain_bin", bin_index(F.coalesce("prcp_mean", F.lit(0.0)),
                                                    presets.RAINFALL_EDGES))

@@ -17,9 +17,10 @@ from punctum.functions import route_label
 from punctum.operators.calendar import week_calendar
 from punctum.operators.joins import broadcast_if_small
 from punctum.operators.kpis import (
-    delay_kpis, equal_width_bins, mask_low_support, min_support, top_k,
+    delay_kpis, equal_width_bins, indicator_columns, mask_low_support, min_support, top_k,
 )
 from punctum.plans import inputs
+from punctum.schemas import TRIP_KEY
 from punctum.sources import read_table
 
 SHORT = (5, 10, 15)
@@ -129,7 +130,6 @@ def worst_train_numbers(spark: SparkSession, data_dir: str, support: int = 10,
                         k: int = 10) -> DataFrame:
     """Train numbers run more than ``support`` times with the highest 15-minute late rate."""
     trips = inputs.enriched_trips(spark, data_dir).dropna(subset=["train_number"])
-    from punctum.operators.kpis import indicator_columns
     stats = trips.groupBy("train_number").agg(
         _first_non_null("origin_name").alias("origin_name"),
         _first_non_null("dest_name").alias("dest_name"),
@@ -178,7 +178,6 @@ def runs_distribution(spark: SparkSession, data_dir: str, width: int = 10,
 
 def extreme_trips(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` latest arrivals and the ``k`` earliest departures, ties by trip key."""
-    from punctum.schemas import TRIP_KEY
     trips = inputs.clean_trips(spark, data_dir).select(*TRIP_KEY, "dep_delay", "arr_delay")
     key_order = [F.asc(c) for c in TRIP_KEY]
     parts = []

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from punctum.operators.calendar import week_calendar
 from punctum.operators.enrich import classify_axis, enrich_trips

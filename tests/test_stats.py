@@ -8,7 +8,6 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from punctum.functions.columns import EARTH_RADIUS_KM
 from punctum.operators.geocode import nearest_place

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from punctum.operators.trips import trips_from_stops
 from punctum.plans.ingest import (
-    clean_table, completed_years, ingest, ingest_by_year, mark_complete, reingest, write_year,
+    clean_table, completed_years, ingest, ingest_by_year, reingest, write_year,
 )
 from punctum.schemas import STOP_EVENTS
 from punctum.sources import read_trips_csv, write_trips_csv
