@@ -76,13 +76,13 @@ def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
 
     Edges run from the minimum to the maximum of ``value``: bin i holds
     (e_i, e_i+1], and the first bin also holds the minimum.  Adds ``bin``,
-    ``lower`` and ``upper``.  The minimum and maximum are scalar subqueries,
-    evaluated once and used as constants.
+    ``lower`` and ``upper``.  The minimum and maximum come from one scalar
+    subquery, evaluated once and used as constants.
     """
     v = F.col(value).cast("double")
     present = df.filter(F.col(value).isNotNull())
-    bounds = present.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = present.agg(F.struct(F.min(v).alias("lo"), F.max(v).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))
 
     def edge(i):

@@ -533,3 +533,24 @@ FROM trips WHERE operator_name IS NOT NULL GROUP BY service_date, operator_name"
 
 DELAYS_BY_HOLIDAY_SQL = f"""{_ENRICHED}
 SELECT is_holiday, {FULL_INDICATORS} FROM enriched WHERE is_holiday IS NOT NULL GROUP BY is_holiday"""
+
+
+def delays_by_distance_sql(bins: int = 10, support: int = 5000) -> str:
+    """Indicators over equal-width distance bins closed right, for a given support."""
+    return f"""{_ENRICHED},
+b AS (SELECT min(distance_m)::DOUBLE AS lo, max(distance_m)::DOUBLE AS hi FROM enriched),
+x AS (SELECT e.arr_delay, CASE WHEN b.hi = b.lo THEN 0
+        ELSE least(greatest(CAST(ceil((e.distance_m - b.lo) / ((b.hi - b.lo) / {bins})) AS INTEGER) - 1, 0),
+                   {bins - 1}) END AS bin, b.lo, b.hi
+      FROM enriched e, b WHERE e.distance_m IS NOT NULL),
+s AS (SELECT bin, any_value(lo) AS lo, any_value(hi) AS hi, {FULL_INDICATORS} FROM x GROUP BY bin)
+SELECT CAST(bin AS INTEGER) AS bin, lo + bin * (hi - lo) / {bins} AS lower,
+  CASE WHEN bin + 1 >= {bins} THEN hi ELSE lo + (bin + 1) * (hi - lo) / {bins} END AS upper,
+  CAST(trunc((lo + bin * (hi - lo) / {bins}) / 1000) AS BIGINT) || ' - ' ||
+  CAST(trunc((CASE WHEN bin + 1 >= {bins} THEN hi ELSE lo + (bin + 1) * (hi - lo) / {bins} END) / 1000) AS BIGINT)
+    AS label,
+  mean_delay, median_delay, rate_5, rate_10, rate_15, rate_30, rate_60, trips
+FROM s WHERE trips > {support}"""
+
+
+DELAYS_BY_DISTANCE_SQL = delays_by_distance_sql()

@@ -89,15 +89,21 @@ def batch_handler(state_path: str, trips_path: str, kpi_path: str | None = None
     """The ``foreachBatch`` function: merge endpoints, upsert trips, refresh indicators."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ends = reliable_checkpoint(endpoint_rows(batch))
-        months = sorted(int(r[0]) for r in ends.select(MONTH).distinct().collect())
-        if not months:
-            return
-        merged = merge_endpoints(ends, state_path, months)
-        trips = reliable_checkpoint(trips_of_state(merged))
-        _replace_months(trips, trips_path)
-        if kpi_path is not None:
-            _replace_months(live_indicators(trips), kpi_path)
+        ends = endpoint_rows(batch).persist()
+        try:
+            months = sorted(int(r[0]) for r in ends.select(MONTH).distinct().collect())
+            if not months:
+                return
+            merged = merge_endpoints(ends, state_path, months)
+            trips = trips_of_state(merged).persist()
+            try:
+                _replace_months(trips, trips_path)
+                if kpi_path is not None:
+                    _replace_months(live_indicators(trips), kpi_path)
+            finally:
+                trips.unpersist()
+        finally:
+            ends.unpersist()
 
     return handle
 

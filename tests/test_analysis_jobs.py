@@ -83,3 +83,16 @@ def test_delay_model_scores_only_the_held_out_year(spark, sf001, tmp_path):
     assert len(scored) == weathered
     assert scored["p_late"].between(0, 1).all()
     assert os.path.isdir(path)
+
+
+def test_encoded_columns_carry_their_codes(spark, sf0001):
+    trips = inputs.enriched_trips(spark, sf0001).drop("delay_class")
+    codes, coded = analysis.encode_features(trips)
+    lookup = {(r["column_name"], r["value"]): r["code"] for r in codes.collect()}
+    src = trips.select("trip_id", "origin_region", "dep_scheduled").collect()
+    out = coded.select("trip_id", "origin_region", "dep_scheduled").collect()
+    assert sorted(r["trip_id"] for r in out) == sorted(lookup[("trip_id", r["trip_id"])] for r in src)
+    want = sorted(-1 if r["origin_region"] is None else lookup[("origin_region", r["origin_region"])]
+                  for r in src)
+    assert sorted(r["origin_region"] for r in out) == want
+    assert min(r["dep_scheduled"] for r in out) == 0
