@@ -76,13 +76,17 @@ def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
 
     Edges run from the minimum to the maximum of ``value``: bin i holds
     (e_i, e_i+1], and the first bin also holds the minimum.  Adds ``bin``,
-    ``lower`` and ``upper``.  The minimum and maximum come from one scalar
-    subquery, evaluated once and used as constants.
+    ``lower`` and ``upper``.  The two bounds are computed by one aggregate
+    and brought back as constants; callers persist ``df`` when it is costly
+    to compute twice.
     """
     v = F.col(value).cast("double")
     present = df.filter(F.col(value).isNotNull())
-    bounds = present.agg(F.struct(F.min(v).alias("lo"), F.max(v).alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    row = present.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    if row["lo"] is None:
+        return present.withColumns({"bin": F.lit(None).cast("int"), "lower": F.lit(None).cast("double"),
+                                    "upper": F.lit(None).cast("double")})
+    lo, hi = F.lit(float(row["lo"])), F.lit(float(row["hi"]))
     width = (hi - lo) / F.lit(float(bins))
 
     def edge(i):
@@ -93,7 +97,7 @@ def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
     fixed = (F.when((raw > 0) & (v <= edge(raw)), raw - 1)
              .when((raw < bins - 1) & (v > edge(raw + 1)), raw + 1)
              .otherwise(raw))
-    out = present.withColumn("bin", F.when(hi == lo, F.lit(0)).otherwise(fixed))
+    out = present.withColumn("bin", F.lit(0) if row["lo"] == row["hi"] else fixed)
     return out.withColumns({"lower": edge(F.col("bin")), "upper": edge(F.col("bin") + 1)})
 
 

@@ -90,7 +90,7 @@ def delays_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 def delays_by_distance(spark: SparkSession, data_dir: str, bins: int = 10,
                        support: int = 5000) -> DataFrame:
     """Indicators over equal-width distance bins, closed right, keeping well-supported bins."""
-    trips = inputs.enriched_trips(spark, data_dir)
+    trips = inputs.enriched_trips(spark, data_dir).select("distance_m", "arr_delay").persist()
     binned = equal_width_bins(trips, "distance_m", bins)
     stats = delay_kpis(binned, ["bin", "lower", "upper"])
     out = stats.withColumn("label", F.format_string(
