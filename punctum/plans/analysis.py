@@ -68,15 +68,16 @@ def encode_features(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_value = row_bytes(T.StructType([T.StructField("v", T.StringType()),
                                         T.StructField("c", T.LongType())]))
     out = df.select(*[(_as_text(df, c).alias(c) if c in cols else F.col(c)) for c in df.columns])
-    for c in cols:
+    for i, c in enumerate(cols):
         d = (codes.filter((F.col("column_name") == c) & F.col("value").isNotNull())
-             .select(F.col("value").alias("_v"), F.col("code").alias("_code")))
+             .select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_code{i}")))
         if sizes.get(c, 0) * per_value <= MAX_BROADCAST_BYTES:
             d = F.broadcast(d)
-        out = (out.join(d, out[c] == d["_v"], "left")
-               .withColumn(c, F.when(F.col(c).isNull(), F.lit(-1)).otherwise(F.col("_code")))
-               .drop("_v", "_code"))
-    return codes, out
+        out = out.join(d, F.col(c) == F.col(f"_v{i}"), "left")
+    index = {c: i for i, c in enumerate(cols)}
+    return codes, out.select(*[
+        (F.when(F.col(c).isNull(), F.lit(-1)).otherwise(F.col(f"_code{index[c]}")).alias(c)
+         if c in index else F.col(c)) for c in df.columns])
 
 
 def encode_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def encode_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among all encoded trip columns, with features ranked against late_15."""
-    trips = inputs.enriched_trips(spark, data_dir).drop("delay_class")
+    trips = reliable_checkpoint(inputs.enriched_trips(spark, data_dir).drop("delay_class"))
     _, coded = encode_features(trips)
     cols = trips.columns
     coded = reliable_checkpoint(numeric(coded, cols))
