@@ -139,7 +139,8 @@ def binned_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 def delay_densities(spark: SparkSession, data_dir: str, grid: int = 200) -> DataFrame:
     """Kernel densities of arrival delay per duration class, and of arrival and departure delay."""
     trips = inputs.clean_trips(spark, data_dir)
-    by_class = trips.filter(F.col("arr_delay").between(-10, 50)).select(
+    by_class = trips.filter(F.col("arr_delay").between(-10, 50)
+                            & F.col("duration_class").isNotNull()).select(
         F.lit("arr_by_duration").alias("series"), F.col("duration_class").alias("group_value"),
         F.col("arr_delay").alias("value"))
     arr = trips.filter(F.col("arr_delay").between(-5, 20)).select(

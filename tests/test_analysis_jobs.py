@@ -96,3 +96,28 @@ def test_encoded_columns_carry_their_codes(spark, sf0001):
                   for r in src)
     assert sorted(r["origin_region"] for r in out) == want
     assert min(r["dep_scheduled"] for r in out) == 0
+
+
+def test_delay_densities_job_matches_direct_sums(spark, sf0001):
+    trips = inputs.clean_trips(spark, sf0001).select("arr_delay", "dep_delay", "duration_class").toPandas()
+    got = analysis.delay_densities(spark, sf0001).toPandas()
+
+    def expected(values):
+        n, s = len(values), values.std(ddof=1)
+        h = s * n ** -0.2
+        grid = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 200)
+        dens = np.exp(-0.5 * ((grid[:, None] - values[None, :]) / h) ** 2).sum(1) / (
+            n * h * math.sqrt(2 * math.pi))
+        return grid, dens
+
+    arr = trips["arr_delay"].to_numpy()
+    grid, dens = expected(arr[(arr >= -5) & (arr <= 20)])
+    series = got[got.series == "arr"].sort_values("idx")
+    assert np.allclose(series["x"], grid) and np.allclose(series["density"], dens, rtol=1e-9)
+    sub = trips[(trips.arr_delay >= -10) & (trips.arr_delay <= 50) & trips.duration_class.notna()]
+    classes = set(got[got.series == "arr_by_duration"]["group_value"])
+    assert classes == set(sub["duration_class"])
+    for cls, grp in sub.groupby("duration_class"):
+        grid, dens = expected(grp["arr_delay"].to_numpy())
+        part = got[(got.series == "arr_by_duration") & (got.group_value == cls)].sort_values("idx")
+        assert np.allclose(part["density"], dens, rtol=1e-9)
