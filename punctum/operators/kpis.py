@@ -1,10 +1,10 @@
 """Delay indicators: the one aggregate every report slices differently.
 
 For a group of trips: mean and exact median of the arrival delay, the share of
-trips late by at least n minutes for each threshold, and the trip count.  All
-of them combine map-side before the shuffle; the exact median keeps one
-counter per distinct delay value, so its memory follows the number of distinct
-delays and not the number of trips, even for a hot group.
+trips late by at least n minutes for each threshold, and the trip count.  The
+additive indicators combine map-side before the shuffle; the exact median is
+found by a distributed rank search, so no group, however hot, is gathered
+into one task.
 """
 
 from __future__ import annotations
@@ -16,29 +16,59 @@ from pyspark.sql import functions as F
 
 from punctum import presets
 from punctum.functions import bin_index, bin_labels
+from punctum.operators.quantiles import exact_quantiles
 
 
 def indicator_columns(value: str = "arr_delay", rates: Sequence[int] = presets.LATE_THRESHOLDS,
-                      mean: bool = True, median: bool = True) -> list[Column]:
-    """Aggregate expressions: mean_delay, median_delay, rate_n..., trips."""
+                      mean: bool = True) -> list[Column]:
+    """Additive aggregate expressions: mean_delay, rate_n..., trips."""
     v = F.col(value)
     cols = []
     if mean:
         cols.append(F.avg(v).alias("mean_delay"))
-    if median:
-        cols.append(F.median(v).alias("median_delay"))
     total = F.count(F.lit(1))
     cols += [(F.count_if(v >= F.lit(float(n))) / total).alias(f"rate_{n}") for n in rates]
     cols.append(total.alias("trips"))
     return cols
 
 
+def with_median(stats: DataFrame, trips: DataFrame, by: Sequence[str], value: str = "arr_delay",
+                name: str = "median_delay") -> DataFrame:
+    """Add the exact median of ``value`` per group to per-group ``stats``.
+
+    The median comes from the distributed rank search of
+    ``punctum.operators.quantiles``; both sides hold one row per group, and
+    groups are matched null-safely.
+    """
+    if not by:
+        one = F.lit(1)
+        out = with_median(stats.withColumn("_all", one), trips.withColumn("_all", one), ["_all"],
+                          value, name)
+        return out.drop("_all")
+    med = exact_quantiles(trips, by, value, {name: 0.5})
+    cond = None
+    for k in by:
+        c = stats[k].eqNullSafe(med[k])
+        cond = c if cond is None else cond & c
+    joined = stats.join(med, cond, "left")
+    return joined.select(*[stats[c] for c in stats.columns], med[name])
+
+
 def delay_kpis(trips: DataFrame, by: Sequence[str], rates: Sequence[int] = presets.LATE_THRESHOLDS,
                mean: bool = True, median: bool = True, value: str = "arr_delay",
                drop_null_keys: bool = True) -> DataFrame:
-    """Indicators per group of ``by``; groups with a null key are dropped by default."""
+    """Indicators per group of ``by``; groups with a null key are dropped by default.
+
+    Columns: the keys, mean_delay, median_delay, rate_n..., trips (as asked).
+    """
     df = trips.dropna(subset=list(by)) if drop_null_keys and by else trips
-    return df.groupBy(*by).agg(*indicator_columns(value, rates, mean, median))
+    stats = df.groupBy(*by).agg(*indicator_columns(value, rates, mean))
+    if not median:
+        return stats
+    out = with_median(stats, df, by, value)
+    order = [*by] + (["mean_delay"] if mean else []) + ["median_delay"] + [
+        f"rate_{n}" for n in rates] + ["trips"]
+    return out.select(*order)
 
 
 def min_support(stats: DataFrame, n: int, count_col: str = "trips") -> DataFrame:

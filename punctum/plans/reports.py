@@ -18,6 +18,7 @@ from punctum.operators.calendar import week_calendar
 from punctum.operators.joins import broadcast_if_small
 from punctum.operators.kpis import (
     delay_kpis, equal_width_bins, indicator_columns, mask_low_support, min_support, top_k,
+    with_median,
 )
 from punctum.plans import inputs
 from punctum.schemas import TRIP_KEY
@@ -134,8 +135,13 @@ def worst_train_numbers(spark: SparkSession, data_dir: str, support: int = 10,
         _first_non_null("origin_name").alias("origin_name"),
         _first_non_null("dest_name").alias("dest_name"),
         *indicator_columns())
-    return top_k(min_support(stats, support), k,
+    best = top_k(min_support(stats, support), k,
                  [F.desc("rate_15"), F.desc("trips"), F.asc("train_number")])
+    # Rank delays only for the few train numbers kept.
+    kept = trips.join(F.broadcast(best.select("train_number")), "train_number", "left_semi")
+    out = with_median(best, kept, ["train_number"])
+    return out.select("train_number", "origin_name", "dest_name", "mean_delay", "median_delay",
+                      *[f"rate_{n}" for n in FULL], "trips")
 
 
 def _routes(spark, data_dir, origin_prefix):

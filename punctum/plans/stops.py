@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctum.functions import minutes_between
+from punctum.operators.kpis import with_median
 from punctum.plans import inputs
 
 TRIP_RUN = ["trip_id", "service_date", "file_year"]
@@ -16,17 +17,19 @@ def stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeated deliveries are collapsed by ``line_no`` first (a shuffle on
     ``line_no``, which spreads evenly); the per-point aggregate then combines
-    map-side, so a hub point does not overload one task.
+    map-side and the median is a distributed rank search, so a hub point does
+    not overload one task.
     """
     stops = inputs.stops(spark, data_dir).filter(
         F.col("point_code").isNotNull() & F.col("scheduled_at").isNotNull()
         & F.col("observed_at").isNotNull())
     once = stops.select("line_no", "point_code", "scheduled_at", "observed_at").dropDuplicates(["line_no"])
     delays = once.select("point_code", minutes_between("scheduled_at", "observed_at").alias("delay"))
-    return delays.groupBy("point_code").agg(
+    stats = delays.groupBy("point_code").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("delay").alias("mean_delay"),
-        F.median("delay").alias("median_delay"),
         (F.count_if(F.col("delay") >= 5.0) / F.count(F.lit(1))).alias("rate_5"))
+    out = with_median(stats, delays, ["point_code"], "delay")
+    return out.select("point_code", "rows", "mean_delay", "median_delay", "rate_5")
 
 
 def delay_growth_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
