@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctum.operators.joins import broadcast_if_small
-
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probabilities: dict[str, float]) -> DataFrame:
@@ -40,7 +38,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     group = Window.partitionBy(*keys)
     parts = parts.select("_pid", *keys, F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_off"),
                          F.sum("_part").over(group).alias("_n"))
-    ranked = ordered.join(broadcast_if_small(parts), ["_pid", *keys])
+    # Range partitions are contiguous in (group, value) order, so ``parts`` has at
+    # most (groups + partitions) rows: the size of the result, safe to broadcast.
+    ranked = ordered.join(F.broadcast(parts), ["_pid", *keys])
     ranked = ranked.select(*keys, "_v", (F.col("_off") + F.col("_cum")).alias("_hi"),
                            (F.col("_off") + F.col("_cum") - F.col("_w")).alias("_lo"), "_n")
     picks = []
