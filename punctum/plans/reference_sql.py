@@ -554,3 +554,25 @@ FROM s WHERE trips > {support}"""
 
 
 DELAYS_BY_DISTANCE_SQL = delays_by_distance_sql()
+
+QUALITY_CHECKS_SQL = f"""WITH tagged AS ({TAGGED_STOPS_SQL}), trips AS ({CLEAN_TRIPS_SQL}),
+stations AS ({STATIONS_SQL}), weather AS ({WEATHER_DAILY_SQL})
+SELECT 'missing_any_time' AS "check", count_if(scheduled_at IS NULL OR observed_at IS NULL
+  OR estimated_at IS NULL) AS violations FROM stop_events
+UNION ALL SELECT 'missing_scheduled', count_if(scheduled_at IS NULL) FROM stop_events
+UNION ALL SELECT 'observed_and_estimated_missing', count_if(observed_at IS NULL AND estimated_at IS NULL)
+  FROM stop_events
+UNION ALL SELECT 'both_endpoints', count_if(is_dep AND is_arr) FROM tagged
+UNION ALL SELECT 'trips_missing_endpoint', count(*) FROM (
+  SELECT count(DISTINCT role) AS r FROM tagged WHERE role IS NOT NULL GROUP BY {', '.join(_KEY)})
+  WHERE r = 1
+UNION ALL SELECT 'duplicate_trip_keys', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM trips GROUP BY service_family, year, trip_id, service_date, train_number,
+    origin_code, origin_name, dest_code, dest_name, operator_name) WHERE n > 1
+UNION ALL SELECT 'arrival_before_departure', count_if(arr_observed < dep_observed) FROM trips
+UNION ALL SELECT 'duplicate_station_codes', count(*) FROM (
+  SELECT station_code FROM stations WHERE station_code IS NOT NULL GROUP BY station_code
+  HAVING count(*) > 1)
+UNION ALL SELECT 'unmatched_regions', count(*) FROM (
+  SELECT DISTINCT region_name FROM departments WHERE region_name IS NOT NULL
+  EXCEPT SELECT DISTINCT region FROM weather)"""

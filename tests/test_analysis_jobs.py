@@ -121,3 +121,17 @@ def test_delay_densities_job_matches_direct_sums(spark, sf0001):
         grid, dens = expected(grp["arr_delay"].to_numpy())
         part = got[(got.series == "arr_by_duration") & (got.group_value == cls)].sort_values("idx")
         assert np.allclose(part["density"], dens, rtol=1e-9)
+
+
+def test_official_comparison_accounts_for_every_rated_trip(spark, sf001):
+    from punctum.plans import official
+    cmp = official.official_vs_published(spark, sf001).toPandas()
+    trips = inputs.clean_trips(spark, sf001).filter(
+        F.col("duration_class").isNotNull() & F.col("arr_delay").isNotNull()).count()
+    assert cmp["computed_trips"].fillna(0).sum() == trips
+    pub = cmp.dropna(subset=["published_versions"])
+    reg = spark.read.parquet(f"{sf001}/regularity.parquet")
+    assert pub["published_versions"].sum() == reg.count()
+    both = cmp.dropna(subset=["computed_punctuality", "published_punctuality"])
+    assert ((both["punctuality_gap"] - (both["computed_punctuality"] - both["published_punctuality"])).abs()
+            < 1e-12).all()
