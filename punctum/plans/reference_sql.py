@@ -576,3 +576,14 @@ UNION ALL SELECT 'duplicate_station_codes', count(*) FROM (
 UNION ALL SELECT 'unmatched_regions', count(*) FROM (
   SELECT DISTINCT region_name FROM departments WHERE region_name IS NOT NULL
   EXCEPT SELECT DISTINCT region FROM weather)"""
+
+DELAYS_BY_TRACTION_SQL = f"""WITH tagged AS ({TAGGED_STOPS_SQL}),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {', '.join(_KEY)}, role ORDER BY line_no) AS rn
+    FROM tagged WHERE role IS NOT NULL) WHERE rn = 1),
+trips AS (
+  SELECT d.traction, date_diff('microsecond', a.scheduled_at, a.observed_at) / 60000000.0::DOUBLE AS arr_delay
+  FROM firsts d JOIN firsts a ON {' AND '.join(f'd.{k} = a.{k}' for k in _KEY)}
+  WHERE d.role = 'departure' AND a.role = 'arrival')
+SELECT traction, {FULL_INDICATORS} FROM trips WHERE traction IS NOT NULL GROUP BY traction"""

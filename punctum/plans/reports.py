@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctum import presets
-from punctum.functions import route_label
+from punctum.functions import minutes_between, route_label
 from punctum.operators.calendar import week_calendar
 from punctum.operators.joins import broadcast_if_small
 from punctum.operators.kpis import (
     delay_kpis, equal_width_bins, indicator_columns, mask_low_support, min_support, top_k,
     with_median,
 )
+from punctum.operators.trips import assemble_trips, drop_incomplete, tag_endpoints
 from punctum.plans import inputs
 from punctum.schemas import TRIP_KEY
 from punctum.sources import read_table
@@ -230,6 +231,20 @@ def delays_by_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by(spark, data_dir, "is_holiday").orderBy("is_holiday")
 
 
+def delays_by_traction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay indicators by traction type (T, E, B) of the departing engine.
+
+    The traction is taken from the trip's first delivered departure row, the
+    same row that supplies its departure times; trips are those of the clean
+    trip table.
+    """
+    tagged = tag_endpoints(drop_incomplete(inputs.stops(spark, data_dir)))
+    trips = assemble_trips(tagged, ["traction"], ["scheduled_at", "observed_at"]).select(
+        F.col("dep.traction").alias("traction"),
+        minutes_between("arr.scheduled_at", "arr.observed_at").alias("arr_delay"))
+    return delay_kpis(trips, ["traction"]).orderBy("traction")
+
+
 def delays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay indicators per weekday, Monday 0."""
     return _by(spark, data_dir, "weekday").orderBy("weekday")
