@@ -53,7 +53,7 @@ def simhash(data: np.ndarray, offsets: np.ndarray, shingle: int) -> np.ndarray:
     hashes = np.array([digest(whole[a:b], 42) for a, b in zip(starts[left].tolist(), ends[right].tolist())],
                       dtype=">u8")
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    ones = np.add.reduceat(bits, begin[:-1][full], axis=0, dtype=np.int32)
+    ones = np.array([bits[a:b].sum(0, dtype=np.int32) for a, b in zip(begin[full].tolist(), begin[full + 1].tolist())])
     out[full] = np.packbits(2 * ones > n[full][:, None], axis=1).view(">u8").ravel()
     return out
 
@@ -98,9 +98,9 @@ def _anchors(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
 def _compare(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Links inside each anchor's bucket, from rows sorted by anchor.
 
-    Small buckets give every link.  A larger one gives a tree of links for each of its
-    components: the search goes outwards from a fingerprint and leaves out what it has found,
-    so a dense bucket costs a few array passes and no more links than members.
+    Small buckets give every link.  A larger one gives, for each of its components, a row from
+    the smallest member to every other: the search goes outwards from a fingerprint and leaves
+    out what it has found, so a dense bucket costs a few array passes and no more rows than members.
     """
     rest_anchor, rest_value = np.zeros(0, np.int64), np.zeros(0, np.uint64)
     for batch in batches:
@@ -131,16 +131,17 @@ def _links(anchor: np.ndarray, value: np.ndarray, max_bits: int) -> pa.RecordBat
     for b in np.flatnonzero(size > SMALL):
         unseen = value[start[b]:start[b] + size[b]]
         while len(unseen):
-            queue, unseen = [unseen[0]], unseen[1:]
+            group, queue, unseen = [unseen[:1]], [unseen[0]], unseen[1:]
             while queue and len(unseen):
-                seed = queue.pop()
-                near = np.bitwise_count(unseen ^ seed) <= max_bits
+                near = np.bitwise_count(unseen ^ queue.pop()) <= max_bits
                 if near.any():
-                    found = unseen[near]
-                    left.append(np.full(len(found), seed))
-                    right.append(found)
-                    queue.extend(found)
+                    group.append(unseen[near])
+                    queue.extend(group[-1])
                     unseen = unseen[~near]
+            if len(group) > 1:
+                members = np.concatenate(group)
+                left.append(np.full(len(members), members.min()))
+                right.append(members)
     a = np.concatenate(left).view(np.int64) if left else np.zeros(0, np.int64)
     b = np.concatenate(right).view(np.int64) if right else np.zeros(0, np.int64)
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctum.llm import bpe, fingerprints, packing, repetition
+from punctum.llm import (
+    boilerplate, bpe, fingerprints, neighbours, packing, repetition, shards, toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +50,35 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as pieces of training sequences of at most 2048 tokens."""
     tokenizer = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packing.pack_documents(documents(spark, folder), tokenizer)
+
+
+def remove_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, without the lines that many sources share."""
+    return boilerplate.remove_shared_lines(documents(spark, folder))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal size; equal texts are neighbours."""
+    text = F.coalesce("text", F.lit(""))
+    sized = documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("same_text"))
+    placed = shards.shard_by_size(sized, 24, "size", "same_text")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.95 or more."""
+    return neighbours.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learnt without the labels of a quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.train_from_labels(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, model, keep_text=False).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
