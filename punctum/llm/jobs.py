@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctum.llm import (
-    boilerplate, bpe, fingerprints, neighbours, packing, repetition, shards, toxicity,
+    attention, boilerplate, bpe, fingerprints, neighbours, packing, repetition, shards, toxicity,
 )
 
 
@@ -82,3 +82,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, by a model learnt without a tenth of them."""
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("training"))
+    return attention.score_documents(docs, vocabulary, "training").drop("training")

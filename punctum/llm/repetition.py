@@ -183,15 +183,15 @@ def measure_repetition(docs: DataFrame, text: str = "text", min_words: int = 5)
 
 
 def keep_unrepetitive(docs: DataFrame, text: str = "text", min_words: int = 5,
-                      max_fraction: float = 0.2, max_longest: int = 50) -> DataFrame:
+                      max_fraction: float = 0.2, max_longest: int = 50, min_length: int = 0) -> DataFrame:
     """Drop texts that repeat themselves.
 
     A text goes if more than ``max_fraction`` of its words lie in repeated substrings, or one
-    repeated substring has more than ``max_longest`` words.  Null and empty texts repeat
-    nothing and stay.  The columns are those of ``docs``.
+    repeated substring has more than ``max_longest`` words, or it has fewer than ``min_length``
+    words.  Null and empty texts have none and repeat nothing.  The columns are those of ``docs``.
     """
     measured = measure_repetition(docs, text, min_words)
     m = measured.columns[-1]
     kept = measured.where(f"`{m}`.n_repeat_words <= {max_fraction} * `{m}`.n_words "
-                          f"AND `{m}`.longest_repeat <= {max_longest}")
+                          f"AND `{m}`.longest_repeat <= {max_longest} AND `{m}`.n_words >= {min_length}")
     return kept.drop(m)

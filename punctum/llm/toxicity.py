@@ -60,6 +60,29 @@ def _distinct(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[fresh], feature[fresh]
 
 
+def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Three values of each text that near copies of it are likely to share: least hashes of five words."""
+    for batch in chunks(batches, "text"):
+        data, offsets = flat_bytes(batch.column("text"), lower=True)
+        starts, ends, first = word_spans(data, offsets)
+        words = hash_spans(data, starts, ends)
+        runs = words.copy()
+        for _ in range(4):
+            runs = np.roll(runs, -1) * np.uint64(0xD6E8FEB86659FD93) + words
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        last = np.arange(len(words)) + 4 >= first[text + 1]
+        runs[last] = words[last] | np.uint64(1 << 63)  # texts of fewer words are alike in their words
+        out = []
+        for n in (1, 3, 5):
+            least = np.zeros(batch.num_rows, np.uint64)
+            full = np.flatnonzero(np.diff(first))
+            if len(full):
+                least[full] = np.minimum.reduceat(runs * np.uint64(0x9E3779B97F4A7C15 * n % 2**64), first[full])
+            out.append(pa.array(least.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("confirmed"), *out],
+                                         ["text", "confirmed", "a", "b", "c"])
+
+
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many confirmed and unlabelled texts of a batch hold each feature."""
     for batch in chunks(batches, "text"):
@@ -100,11 +123,16 @@ def train(texts: DataFrame, prior: float, text: str = "text", confirmed: str = "
     """Fit a linear model on texts with a boolean that is true for confirmed toxic ones.
 
     ``prior`` is the expected share of toxic texts among the unlabelled.  Features are what
-    confirmed texts hold over ``min_lift`` times as often as clean ones should.  ``texts`` should be a
+    confirmed texts hold over ``min_lift`` times as often as clean ones should.  Near copies
+    count once.  ``texts`` should be a
     sample of bounded size: the driver holds up to ``max_features`` numbers for each of them.
     Without a confirmed text the model gives every text the prior.
     """
-    plain = stored(texts.select(F.col(text).alias("text"), F.coalesce(confirmed, F.lit(False)).alias("confirmed")), "examples")
+    plain = texts.select(F.col(text).alias("text"), F.coalesce(confirmed, F.lit(False)).alias("confirmed")) \
+        .mapInArrow(_sketched, "text string, confirmed boolean, a long, b long, c long")
+    for value in ("a", "b", "c"):  # the words of a text that was copied are no sign of anything
+        plain = plain.dropDuplicates(["confirmed", value])
+    plain = stored(plain.select("text", "confirmed"), "examples")
     n_confirmed, n = plain.agg(F.count_if("confirmed"), F.count("*")).first()
     bias = float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
     if not n_confirmed or n == n_confirmed:
@@ -112,9 +140,10 @@ def train(texts: DataFrame, prior: float, text: str = "text", confirmed: str = "
     share = F.col("confirmed") / F.lit(n_confirmed)
     other = F.greatest(F.col("unlabelled") / F.lit(n - n_confirmed) - F.lit(prior) * share, F.lit(0.0))
     counts = plain.mapInArrow(_counted, "feature long, confirmed long, unlabelled long").groupBy("feature") \
-        .agg(F.sum("confirmed").alias("confirmed"), F.sum("unlabelled").alias("unlabelled")).where("confirmed > 1")
-    # features that confirmed texts hold far more often, by how many do
-    best = counts.where(share > min_lift * (other + F.lit(1.0 / n))) \
+        .agg(F.sum("confirmed").alias("confirmed"), F.sum("unlabelled").alias("unlabelled")).where("confirmed > 4")
+    # features that confirmed texts hold far more often, and not by chance, by how many do
+    certain = (F.col("confirmed") - 2 * F.sqrt("confirmed")) / F.lit(n_confirmed)
+    best = counts.where(certain > min_lift * (other + F.lit(1.0 / n))) \
         .withColumn("gain", share * F.log(share / (other + F.lit(1.0 / n)))) \
         .orderBy(F.desc("gain"), "feature").limit(max_features)
     features = np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64).view(np.uint64))
