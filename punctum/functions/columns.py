@@ -16,8 +16,14 @@ def _col(c) -> Column:
 
 
 def minutes_between(start, end) -> Column:
-    """Signed fractional minutes from ``start`` to ``end`` on wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    """Signed fractional minutes from ``start`` to ``end`` on wall-clock timestamps.
+
+    The difference is taken without a time zone, so clock changes of the session's zone don't count.
+    """
+    gap = _col(end) - _col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    seconds = ((part("DAY") * 24 + part("HOUR")).cast("long") * 60 + part("MINUTE")) * 60 + part("SECOND")
+    return (seconds * 1_000_000).cast("long") / F.lit(60_000_000.0)
 
 
 def bin_index(value, edges: Sequence[float]) -> Column:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctum.config import reliable_checkpoint
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probabilities: dict[str, float]) -> DataFrame:
@@ -28,8 +30,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     v = F.col(value).cast("double")
     counted = (df.filter(F.col(value).isNotNull()).groupBy(*keys, v.alias("_v"))
                .agg(F.count(F.lit(1)).alias("_w")))
-    ordered = (counted.repartitionByRange(*[F.col(k) for k in keys], F.col("_v"))
-               .withColumn("_pid", F.spark_partition_id()))
+    # Partition numbers hold only for one computation, and two branches use them below:
+    # written once, both see the same.
+    ordered = reliable_checkpoint(counted.repartitionByRange(*[F.col(k) for k in keys], F.col("_v"))
+                                  .withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ordered = ordered.withColumn("_cum", F.sum("_w").over(local))
@@ -38,9 +42,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     group = Window.partitionBy(*keys)
     parts = parts.select("_pid", *keys, F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_off"),
                          F.sum("_part").over(group).alias("_n"))
-    # Range partitions are contiguous in (group, value) order, so ``parts`` has at
-    # most (groups + partitions) rows: the size of the result, safe to broadcast.
-    ranked = ordered.join(F.broadcast(parts), ["_pid", *keys])
+    ranked = ordered.join(parts, ["_pid", *keys])
     ranked = ranked.select(*keys, "_v", (F.col("_off") + F.col("_cum")).alias("_hi"),
                            (F.col("_off") + F.col("_cum") - F.col("_w")).alias("_lo"), "_n")
     picks = []

@@ -6,12 +6,12 @@ from punctum.sources.raw import (
 )
 from punctum.sources.tables import SchemaMismatch, read_table, validate_schema
 from punctum.sources.files import (
-    read_clean, read_trips_csv, write_partitioned, write_table, write_trips_csv,
+    read_clean, read_if_present, read_trips_csv, write_partitioned, write_table, write_trips_csv,
 )
 
 __all__ = [
     "read_departments_csv", "read_holidays_csv", "read_regularity_csv", "read_stations_csv",
     "read_stop_events_csv", "read_weather_csv",
-    "SchemaMismatch", "read_table", "validate_schema", "read_clean", "read_trips_csv",
+    "SchemaMismatch", "read_table", "validate_schema", "read_clean", "read_if_present", "read_trips_csv",
     "write_partitioned", "write_table", "write_trips_csv",
 ]

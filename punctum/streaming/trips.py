@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +26,7 @@ from punctum.operators.trips import (
     STOP_KEY, TRIP_VALUES, add_delay_features, drop_incomplete, tag_endpoints, trips_from_tagged,
 )
 from punctum.schemas import LIVE_INDICATORS, STOP_EVENTS, TRIP_COLUMNS, TRIPS
-from punctum.sources import write_partitioned
+from punctum.sources import read_if_present, write_partitioned
 
 MONTH = "service_month"
 STATE_COLUMNS = [*STOP_KEY, "role", "line_no", *TRIP_VALUES]
@@ -43,11 +42,8 @@ def endpoint_rows(stops: DataFrame) -> DataFrame:
 
 
 def _read_months(spark: SparkSession, path: str, months: list[int]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.filter(F.col(MONTH).isin(*months))
+    df = read_if_present(spark, path)
+    return None if df is None else df.filter(F.col(MONTH).isin(*months))
 
 
 def _replace_months(df: DataFrame, path: str) -> None:
@@ -133,12 +129,17 @@ def _with_month(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(MONTH, T.IntegerType(), True)])
 
 
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if read_if_present(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_with_month(schema)).parquet(path).select(*schema.fieldNames())
+
+
 def read_trip_table(spark: SparkSession, trips_path: str) -> DataFrame:
     """The upserted trip table, in the clean trip columns (empty before the first trip)."""
-    return spark.read.schema(_with_month(TRIPS)).parquet(trips_path).select(*TRIP_COLUMNS)
+    return _table(spark, trips_path, TRIPS)
 
 
 def read_live_indicators(spark: SparkSession, kpi_path: str) -> DataFrame:
     """The live indicator table (empty before the first trip)."""
-    return (spark.read.schema(_with_month(LIVE_INDICATORS)).parquet(kpi_path)
-            .select(*LIVE_INDICATORS.fieldNames()))
+    return _table(spark, kpi_path, LIVE_INDICATORS)

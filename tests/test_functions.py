@@ -57,3 +57,14 @@ def test_sentinels_period_labels_and_distance(spark):
     assert [tuple(r) for r in rows] == [(None, "Mar"), (12.0, "Dec")]
     one_degree = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0))).first()[0]
     assert abs(one_degree - 111.19) < 0.01
+
+
+def test_minutes_ignore_clock_changes_of_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:  # 02:00 to 03:00 doesn't exist on this day in Paris
+        gap = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-31 01:50:00' AS a, TIMESTAMP_NTZ'2024-03-31 02:20:00' AS b") \
+            .select(minutes_between("a", "b"), minutes_between("b", "a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(gap) == (30.0, -30.0)

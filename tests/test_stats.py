@@ -8,9 +8,11 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from punctum.functions.columns import EARTH_RADIUS_KM
 from punctum.operators.geocode import nearest_place
+from punctum.operators.quantiles import exact_quantiles
 from punctum.operators.stats import (
     correlation_matrix, describe, equal_width_histogram, gaussian_density, ordinal_codes,
 )
@@ -122,3 +124,15 @@ def test_describe_matches_numpy(spark):
     assert math.isclose(r["std"], arr.std(ddof=1))
     assert [r["q25"], r["q50"], r["q75"]] == pytest.approx(list(np.quantile(arr, [0.25, 0.5, 0.75])))
     assert r["min"] == 1.0 and r["max"] == 9.0
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_median_of_many_values_with_and_without_exchange_reuse(spark, reuse):
+    rows = spark.range(1_000_000).select((F.col("id") % 3).alias("k"), (F.xxhash64("id") % 10**9).cast("double").alias("v"))
+    setting = "spark.sql.exchange.reuse"
+    spark.conf.set(setting, reuse)
+    try:
+        found = {r["k"]: r["m"] for r in exact_quantiles(rows, ["k"], "v", {"m": 0.5}).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert found == {r["k"]: r["m"] for r in rows.groupBy("k").agg(F.median("v").alias("m")).collect()}

@@ -6,14 +6,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from punctum.operators.trips import trips_from_stops
+from punctum.plans import ingest as ingest_jobs
 from punctum.plans.ingest import (
     clean_table, completed_years, ingest, ingest_by_year, reingest, write_year,
 )
 from punctum.schemas import STOP_EVENTS
-from punctum.sources import read_trips_csv, write_trips_csv
+from punctum.sources import read_trips_csv, write_partitioned, write_trips_csv
 from punctum.streaming.trips import live_indicators, read_live_indicators, read_trip_table, run_stream
 from tests.rows import trip_rows
 
@@ -96,3 +98,48 @@ def test_stream_upserts_trips_across_batches_and_restarts(spark):
     assert got.filter("trip_id = 'T0000005'").first()["arr_delay"] == 0.0
     exp_kpis = live_indicators(expected.withColumn("service_month", F.lit(0))).drop("service_month")
     assert same(read_live_indicators(spark, kpis), exp_kpis)
+
+
+def test_csv_keeps_outer_blanks_and_empty_texts(spark):
+    rows = trip_rows(origin_name=" Aurel Nord ", dest_name="")
+    trips = trips_from_stops(spark.createDataFrame(rows, STOP_EVENTS))
+    path = os.path.join(scratch("csv"), "trips")
+    write_trips_csv(trips, path)
+    assert same(read_trips_csv(spark, path, trips.schema), trips)
+    assert trips.first()["dest_name"] == ""
+
+
+def test_large_partition_is_written_by_many_tasks(spark):
+    path = os.path.join(scratch("skew"), "rows")
+    rows = spark.range(400_000).select(F.lit("hot").alias("kind"), F.xxhash64("id").alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        write_partitioned(rows, path, ["kind"])
+    finally:
+        spark.conf.unset(size)
+    assert len([f for f in os.listdir(os.path.join(path, "kind=hot")) if f.endswith(".parquet")]) > 4
+
+
+def test_stopped_reingestion_is_made_up_for(spark, monkeypatch):
+    stops = sample_stops(spark)
+    path = os.path.join(scratch("stopped"), "trips")
+    ingest(stops, path)
+    assert completed_years(spark, path) == {2022, 2023, 2024}
+
+    def stopped(*args):
+        write_year(stops.where("trip_id = 'T0000003'"), path, 2024)  # only a part arrives
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ingest_jobs, "write_year", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        reingest(stops, path, 2024)
+    monkeypatch.undo()
+    assert completed_years(spark, path) == {2022, 2023}
+    assert ingest_by_year(stops, path) == [2024]
+    assert same(clean_table(spark, path), trips_from_stops(stops))
+
+
+def test_tables_of_a_stream_are_empty_before_the_first_trip(spark):
+    assert read_trip_table(spark, os.path.join(scratch("none"), "trips")).isEmpty()
+    assert read_live_indicators(spark, os.path.join(scratch("none"), "kpis")).isEmpty()
