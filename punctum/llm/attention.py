@@ -186,7 +186,8 @@ def _training_windows(batches: Iterable[pa.RecordBatch], source: str) -> Iterato
         place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
         hashes = hash_spans(data, starts, ends)
         begins = np.flatnonzero(place % RUN == 0)
-        picked = begins[hashes[begins] % np.uint64(EVERY) == 0] if len(begins) else begins
+        chance = np.add.reduceat(hashes, begins) >> np.uint64(32) if len(begins) else hashes
+        picked = begins[chance % np.uint64(EVERY) == 0]
         of_run = np.searchsorted(begins, picked)
         stop = np.minimum(np.concatenate([begins[1:], [len(starts)]])[of_run], len(starts))
         words = gather(np.arange(len(starts)), picked, stop - picked)
