@@ -25,10 +25,11 @@ from punctum.llm.bpe import BytePairVocabulary, _vocabulary
 from punctum.llm.tables import stored
 from punctum.llm.text import chunks, flat_bytes, gather, hash_spans, word_spans
 
-WINDOW, OVERLAP = 32, 8
+WINDOW, OVERLAP = 24, 4
 WIDTH, MIXTURE, ROWS = 16, 32, 4096
 #: Every so-many-th run of words of a training text is learnt from.
 EVERY, RUN = 8, 24
+_PAST = np.tri(WINDOW, dtype=np.float32)
 _FUTURE = np.where(np.tri(WINDOW, dtype=bool), np.float32(0), np.float32(-1e9))
 
 
@@ -83,6 +84,19 @@ def _forward(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
     return z, (x, q, k, v, a, c)
 
 
+def _mixture(w: Weights, inputs: np.ndarray) -> np.ndarray:
+    """As :func:`_forward`, but up to a factor for each position, and in fewer passes."""
+    x = w.embedding[inputs % ROWS] + w.position[:inputs.shape[1]]
+    a = (x @ (w.query * np.float32(WIDTH ** -0.5))) @ (x @ w.key).transpose(0, 2, 1)
+    np.minimum(a, np.float32(60), out=a)
+    np.exp(a, out=a)
+    a *= _PAST
+    c = a @ np.concatenate([x @ w.value, np.ones((*inputs.shape, 1), np.float32)], 2)
+    z = x @ w.own + (c[..., :-1] / c[..., -1:]) @ w.context + w.bias
+    np.minimum(z, np.float32(60), out=z)
+    return np.exp(z, out=z)
+
+
 def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple, error: np.ndarray) -> list[np.ndarray]:
     """Gradients by ``error``, that of the mixture's logits."""
     x, q, k, v, a, c = kept
@@ -218,7 +232,7 @@ def _trainer(model: Model, steps: int):
     return run
 
 
-def train(texts: DataFrame, vocabulary: str, rounds: int = 3, trainers: int = 12, steps: int = 150) -> Model:
+def train(texts: DataFrame, vocabulary: str, rounds: int = 2, trainers: int = 12, steps: int = 150) -> Model:
     """Train on runs of words from every text of the column ``text``.
 
     In each round up to ``trainers`` tasks, each with 4096 runs or more, start from the same model and pass over their share of the
@@ -269,14 +283,15 @@ def subword_scores(model: Model, ids: np.ndarray, first: np.ndarray, end: int) -
     begin, stop = first[text] + step, first[text + 1]
     fresh = np.where(step > 0, OVERLAP, 0)
     full, start = np.empty(len(ids)), np.empty(len(ids))
+    sums = np.stack([np.ones(MIXTURE), model.starting], 1).astype(np.float32)
     for a in range(0, len(begin), 256):
         at = begin[a:a + 256, None] + np.arange(WINDOW)
         new = (at < stop[a:a + 256, None]) & (np.arange(WINDOW) >= fresh[a:a + 256, None])
         at = np.minimum(at, len(ids) - 1)
-        mix, _ = _forward(model.weights, inputs[at])
-        mix, at = mix[new], at[new]
-        full[at] = np.log(np.einsum("ij,ij->i", mix, model.shares[ids[at]]) + 1e-30)
-        start[at] = np.log(mix @ model.starting + 1e-30)
+        mix, at = _mixture(model.weights, inputs[at])[new], at[new]
+        whole, starting = (mix @ sums).T
+        full[at] = np.log(np.einsum("ij,ij->i", mix, model.shares[ids[at]]) / whole + 1e-30)
+        start[at] = np.log(starting / whole + 1e-30)
     return full, start
 
 

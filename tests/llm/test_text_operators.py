@@ -121,6 +121,9 @@ def test_every_subword_is_scored_once_whatever_the_windows():
     first = np.array([0, 1, 31, 64, 97, 400])
     full, start = attention.subword_scores(model, rng.integers(0, 49, 400), first, 49)
     assert np.isfinite(full).all() and (full < 0).all() and (start < 0).all()
+    inputs = rng.integers(0, 49, (3, attention.WINDOW))
+    exact, quick = attention._forward(model.weights, inputs)[0], attention._mixture(model.weights, inputs)
+    assert np.allclose(exact, quick / quick.sum(2, keepdims=True), atol=1e-5)
 
 
 def test_packing_is_gapless_and_close_to_the_bound(spark):
