@@ -51,3 +51,43 @@ def delay_growth_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.groupBy("stop_rank").agg(
         F.count(F.lit(1)).alias("increments"), F.avg("increment").alias("mean_increment"),
         (F.count_if(F.col("increment") > 0) / F.count(F.lit(1))).alias("share_worse")).orderBy("stop_rank")
+
+
+def stop_delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay and delay gained at each intermediate point by scheduled hour.
+
+    The gain is the change since the trip's timed point before; endpoints count as such, but have
+    no row of their own.
+    """
+    values = ["point_code", "scheduled_at", "observed_at", "origin_code", "dest_code"]
+    timed = inputs.stops(spark, data_dir).dropna(subset=["point_code", "stop_rank", "scheduled_at", "observed_at"])
+    once = timed.groupBy(*TRIP_RUN, "stop_rank").agg(F.min(F.struct("line_no", *values)).alias("s")) \
+        .select(*TRIP_RUN, "stop_rank", *[f"s.{v}" for v in values]) \
+        .withColumn("delay", minutes_between("scheduled_at", "observed_at"))
+    along = Window.partitionBy(*TRIP_RUN).orderBy("stop_rank")
+    end = [F.coalesce(F.col("point_code") == F.col(c), F.lit(False)) for c in ("origin_code", "dest_code")]
+    stops = once.withColumn("gain", F.col("delay") - F.lag("delay").over(along)).where(~end[0] & ~end[1]) \
+        .select("point_code", F.hour("scheduled_at").alias("hour"), "delay", "gain")
+    total = F.count(F.lit(1))
+    stats = stops.groupBy("point_code", "hour").agg(
+        total.alias("stops"), F.avg("delay").alias("mean_delay"),
+        (F.count_if(F.col("delay") >= 5.0) / total).alias("rate_5"),
+        F.count("gain").alias("gains"), F.avg("gain").alias("mean_gain"))
+    return with_median(stats, stops, ["point_code", "hour"], "delay").select(
+        "point_code", "hour", "stops", "mean_delay", "median_delay", "rate_5", "gains", "mean_gain")
+
+
+STOP_DELAYS_BY_HOUR_SQL = """
+WITH once AS (
+  SELECT * FROM stop_events
+  WHERE point_code IS NOT NULL AND stop_rank IS NOT NULL AND scheduled_at IS NOT NULL AND observed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trip_id, service_date, file_year, stop_rank ORDER BY line_no) = 1),
+delays AS (SELECT *, date_diff('microsecond', scheduled_at, observed_at) / 6e7 AS delay FROM once),
+gains AS (
+  SELECT *, delay - lag(delay) OVER (PARTITION BY trip_id, service_date, file_year ORDER BY stop_rank) AS gain FROM delays)
+SELECT point_code, hour(scheduled_at)::INT AS hour, count(*) AS stops, avg(delay) AS mean_delay,
+  median(delay) AS median_delay, avg((delay >= 5)::INT) AS rate_5, count(gain) AS gains, avg(gain) AS mean_gain
+FROM gains
+WHERE point_code IS DISTINCT FROM origin_code AND point_code IS DISTINCT FROM dest_code
+GROUP BY ALL
+"""
