@@ -41,7 +41,7 @@ def encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) ->
     """The ids of all texts, one after the other, and how many each has.
 
     For a tokenizer that drops white space and encodes words alone.  Each distinct word is
-    encoded once, all of them in one call, kept apart by a special token.
+    encoded once, many in one call, kept apart by a special token.
     """
     starts, ends, first = word_spans(data, offsets)
     if not len(starts):
@@ -55,7 +55,11 @@ def encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) ->
     apart = {k: np.array(tokenizer.encode(words[k], add_special_tokens=False).ids, np.uint32) for k in odd}
     for k in odd:
         words[k] = ""
-    ids = np.array(tokenizer.encode(border.join(words), add_special_tokens=False).ids, np.uint32)
+    parts = []
+    for k in range(0, len(words), 2000):
+        found = tokenizer.encode_batch_fast([border.join(words[k:k + 2000])], add_special_tokens=False)[0]
+        parts += [np.array(found.ids, np.uint32), np.array([mark], np.uint32)]
+    ids = np.concatenate(parts[:-1])
     marks = np.concatenate([[-1], np.flatnonzero(ids == mark), [len(ids)]])
     begin, count = marks[:-1] + 1, np.diff(marks) - 1
     for k, own in apart.items():
@@ -69,7 +73,7 @@ def encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) ->
 def _pieces(batches: Iterable[pa.RecordBatch], source: str, capacity: int, end_id: int, keep_ids: bool,
             schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(source)
-    for batch in chunks(batches, "text", 4 << 20):
+    for batch in chunks(batches, "text", 8 << 20):
         ids, count = encode_words(tokenizer, *flat_bytes(batch.column("text")))
         ids = np.insert(ids, np.cumsum(count), end_id).astype("<u4")
         count += 1
