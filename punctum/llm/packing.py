@@ -73,7 +73,7 @@ def encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) ->
 def _pieces(batches: Iterable[pa.RecordBatch], source: str, capacity: int, end_id: int, keep_ids: bool,
             schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(source)
-    for batch in chunks(batches, "text", 8 << 20):
+    for batch in chunks(batches, "text", 32 << 20):
         ids, count = encode_words(tokenizer, *flat_bytes(batch.column("text")))
         ids = np.insert(ids, np.cumsum(count), end_id).astype("<u4")
         count += 1
