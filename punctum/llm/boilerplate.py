@@ -49,9 +49,9 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", doc_id: str = "do
                                F.col(at[text]).alias("text")))
     hits = stored(lines.join(shared_lines(lines, min_sites), "hash").drop("site"), "shared-lines")
     place = F.struct(F.col("id").isNull().alias("unknown"), "id", "row", "pos")
-    first = hits.groupBy("hash").agg(F.min(place).alias("first"))
-    gone = hits.join(first, "hash").where((F.col("row") != F.col("first.row")) | (F.col("pos") != F.col("first.pos"))) \
-        .groupBy("row").agg(F.collect_list("pos").alias("gone"))
+    stays = hits.groupBy("hash").agg(F.min(place).alias("first")).select("first.row", "first.pos")
+    # joined by place, not by line: a line on every page would else meet itself in one task
+    gone = hits.join(stays, ["row", "pos"], "left_anti").groupBy("row").agg(F.collect_list("pos").alias("gone"))
     parts = F.split(at[text], "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone"))
     clean = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
