@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from punctum import presets
 from punctum.functions import bin_label
-from punctum.operators.joins import broadcast_if_small
 from punctum.schemas import STATION_ATTRIBUTES
 
 
@@ -20,7 +19,7 @@ def attach_stations(trips: DataFrame, stations: DataFrame,
     A code listed k times in the dimension multiplies the trip k times, as a
     plain equi-join does; unmatched codes give null attributes.
     """
-    dim = broadcast_if_small(stations.select("station_code", *attributes))
+    dim = stations.select("station_code", *attributes)
     out = trips
     for side, code in (("origin", "origin_code"), ("dest", "dest_code")):
         d = dim.select(F.col("station_code").alias(f"_{side}_station"),
@@ -32,8 +31,7 @@ def attach_stations(trips: DataFrame, stations: DataFrame,
 def flag_dates(df: DataFrame, dates: DataFrame, date_col: str, dates_col: str,
                flag: str) -> DataFrame:
     """A boolean column telling whether ``date_col`` is among ``dates``; never adds rows."""
-    distinct = broadcast_if_small(dates.select(F.col(dates_col).alias("_flag_date"))
-                                  .dropna().distinct())
+    distinct = dates.select(F.col(dates_col).alias("_flag_date")).dropna().distinct()
     return (df.join(distinct, df[date_col] == distinct["_flag_date"], "left")
             .withColumn(flag, F.col("_flag_date").isNotNull())
             .drop("_flag_date"))
@@ -58,7 +56,6 @@ def classify_axis(enriched: DataFrame, axis_rules: DataFrame,
     trips = enriched.filter(F.col("origin_name").startswith(origin_prefix)
                             & F.col("arr_service").startswith(label_prefix))
     rules = axis_rules.select("service_label", "dest_region", "axis").distinct()
-    rules = broadcast_if_small(rules)
     specific = rules.filter(F.col("dest_region").isNotNull()).select(
         F.col("service_label").alias("_s_label"), F.col("dest_region").alias("_s_region"),
         F.col("axis").alias("_s_axis"))
@@ -80,8 +77,8 @@ def attach_weather(enriched: DataFrame, weather_daily: DataFrame,
     The regional daily table is keyed by (region, date), so the join never adds
     rows.  It is rolled up before the join, which keeps it to regions x days.
     """
-    w = broadcast_if_small(weather_daily.select(
-        F.col("region").alias("_w_region"), F.col("obs_date").alias("_w_date"), *columns))
+    w = weather_daily.select(
+        F.col("region").alias("_w_region"), F.col("obs_date").alias("_w_date"), *columns)
     out = enriched.join(w, (enriched["dest_region"] == w["_w_region"])
                         & (enriched["service_date"] == w["_w_date"]), "left")
     return out.drop("_w_region", "_w_date")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from punctum.functions import haversine_km
 from punctum.functions.columns import EARTH_RADIUS_KM
-from punctum.operators.joins import broadcast_if_small
 
 
 def _cells(lat, lon, cell_deg: float, ncols: int):
@@ -54,9 +53,8 @@ def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0) -
     """
     ncols = int(math.ceil(360.0 / cell_deg))
     pi, pj = _cells(F.col("lat"), F.col("lon"), cell_deg, ncols)
-    pl = broadcast_if_small(places.dropna(subset=["lat", "lon", "place_id"])
-                            .select("place_id", "lat", "lon", "admin_name",
-                                    pi.alias("cell_i"), pj.alias("cell_j")))
+    pl = places.dropna(subset=["lat", "lon", "place_id"]).select(
+        "place_id", "lat", "lon", "admin_name", pi.alias("cell_i"), pj.alias("cell_j"))
     ci, cj = _cells(F.col("latitude"), F.col("longitude"), cell_deg, ncols)
     pending = (points.select("latitude", "longitude").dropna()
                .withColumns({"_ci": ci, "_cj": cj}))
@@ -103,7 +101,7 @@ def geocode_points(points: DataFrame, places: DataFrame, region_aliases: DataFra
                    cell_deg: float = 1.0) -> DataFrame:
     """Nearest place of each distinct point and the current region of its historical name."""
     near = nearest_place(points, places, cell_deg)
-    aliases = broadcast_if_small(region_aliases.select(
-        F.col("admin_name").alias("_alias"), "region_name").dropDuplicates(["_alias"]))
+    aliases = region_aliases.select(
+        F.col("admin_name").alias("_alias"), "region_name").dropDuplicates(["_alias"])
     out = near.join(aliases, near["admin_name"] == aliases["_alias"], "left")
     return out.select("latitude", "longitude", "place_id", "admin_name", "region_name")

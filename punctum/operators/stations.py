@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctum.functions import department_of, first_segment, short_code, split_coordinates
-from punctum.operators.joins import broadcast_if_small
 
 STATION_COLUMNS = ["name", "trigram", "segment", "commune_code", "uic", "station_code",
                    "department_code", "department", "region", "lat", "lon"]
@@ -34,10 +33,10 @@ def build_stations(stations_raw: DataFrame, departments: DataFrame,
         "station_code": short_code("uic"),
         "department_code": department_of("commune_code"),
     })
-    deps = broadcast_if_small(departments.select(
+    deps = departments.select(
         F.col("department_code").alias("_dep_code"),
         F.col("department_name").alias("department"),
-        F.col("region_name").alias("region")))
+        F.col("region_name").alias("region"))
     if extra is not None:
         keep = [c for c in ("name", "trigram", "segment", "commune_code", "uic", "lat", "lon",
                             "station_code", "department_code") if c in extra.columns]

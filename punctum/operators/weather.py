@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from punctum import presets
 from punctum.functions import decode_flags, null_sentinels
 from punctum.operators.geocode import geocode_points
-from punctum.operators.joins import broadcast_if_small
 
 MEASURES = ("gust_kn", "temp_max_f", "temp_min_f", "prcp_in", "sndp_in", "visib_mi")
 DAILY_COLUMNS = ["region", "obs_date", "gust_max", "temp_max", "temp_min", "prcp_mean",
@@ -39,8 +38,7 @@ def build_weather(obs: DataFrame, places: DataFrame, region_aliases: DataFrame,
     clean = clean_observations(obs)
     points = geocode_points(clean.select("latitude", "longitude").distinct(), places,
                             region_aliases, cell_deg)
-    regions = broadcast_if_small(points.filter(F.col("region_name").isNotNull())
-                                 .select("latitude", "longitude", "region_name"))
+    regions = points.filter(F.col("region_name").isNotNull()).select("latitude", "longitude", "region_name")
     located = clean.join(regions, ["latitude", "longitude"])
     daily = located.groupBy(F.col("region_name").alias("region"), "obs_date").agg(
         F.max("gust_kn").alias("_gust"), F.max("temp_max_f").alias("_tmax"),

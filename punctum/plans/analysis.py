@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from punctum import presets
 from punctum.config import new_work_dir, reliable_checkpoint
-from punctum.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from punctum.functions import bin_index
 from punctum.operators.stats import (
     correlation_matrix, correlation_pairs, describe, gaussian_density, numeric, ordinal_codes,
@@ -57,22 +56,15 @@ def text_columns(df: DataFrame) -> list[str]:
 def encode_features(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The codes table of every text, date and time column, and ``df`` with those columns coded.
 
-    One aggregate sizes every column's dictionary; a dictionary under the
-    broadcast bound is broadcast, a larger one (trip ids, timestamps at
-    scale) is joined by a shuffle.
+    Each column is joined to its own dictionary; the planner broadcasts the small ones.
     """
     cols = text_columns(df)
     as_text = df.select(*[_as_text(df, c).alias(c) for c in cols])
     codes = reliable_checkpoint(ordinal_codes(as_text, cols))
-    sizes = {r[0]: r[1] for r in codes.groupBy("column_name").count().collect()}
-    per_value = row_bytes(T.StructType([T.StructField("v", T.StringType()),
-                                        T.StructField("c", T.LongType())]))
     out = df.select(*[(_as_text(df, c).alias(c) if c in cols else F.col(c)) for c in df.columns])
     for i, c in enumerate(cols):
         d = (codes.filter((F.col("column_name") == c) & F.col("value").isNotNull())
              .select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_code{i}")))
-        if sizes.get(c, 0) * per_value <= MAX_BROADCAST_BYTES:
-            d = F.broadcast(d)
         out = out.join(d, F.col(c) == F.col(f"_v{i}"), "left")
     index = {c: i for i, c in enumerate(cols)}
     return codes, out.select(*[

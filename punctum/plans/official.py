@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctum import presets
+from punctum.config import reliable_checkpoint
 from punctum.plans import inputs
 from punctum.sources import read_table
 
+log = logging.getLogger("punctum.official")
+
 
 def cause_shares_of(regularity: DataFrame, year: int,
                     causes=presets.DELAY_CAUSES) -> DataFrame:
@@ -113,3 +117,37 @@ def official_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("punctuality_gap",
                           F.col("computed_punctuality") - F.col("published_punctuality")).orderBy(
         "month_start", "departure_station", "arrival_station")
+
+
+def official_rule_by_route(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Monthly punctuality per route beside the published figure, and whether they agree.
+
+    All published rows of a route-month are summed, except those that don't say how many trains were
+    cancelled.  ``status`` is ``within`` or ``outside`` the tolerance, or names the side that is known.
+    Logs the number of route-months per status.
+    """
+    route = [F.upper(F.trim("origin_name")).alias("origin"), F.upper(F.trim("dest_name")).alias("destination")]
+    trips = inputs.clean_trips(spark, data_dir).select(
+        F.trunc("service_date", "month").alias("month"), *route, "duration_class", "arr_delay")
+    computed = punctuality_by(trips, ["month", "origin", "destination"]).drop("punctuality")
+    published = read_table(spark, data_dir, "regularity").dropna(subset=["cancelled_trains"]).select(
+        F.trunc("month_start", "month").alias("month"), F.upper(F.trim("departure_station")).alias("origin"),
+        F.upper(F.trim("arrival_station")).alias("destination"),
+        (F.col("planned_trains") - F.col("cancelled_trains")).alias("run"), F.col("late_arrivals").alias("late"))
+    both = computed.unionByName(published, allowMissingColumns=True).groupBy("month", "origin", "destination").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+          for c, name in (("trips", "trips"), ("punctual", "punctual"), ("run", "published_run"))],
+        F.sum("late").alias("late"))
+    rated = both.withColumn("punctuality", F.try_divide("punctual", "trips")) \
+        .withColumn("published_punctuality", 1 - F.try_divide("late", "published_run")) \
+        .withColumn("difference", F.col("punctuality") - F.col("published_punctuality"))
+    status = (F.when(F.round(F.abs("difference"), 6) <= tolerance, "within")
+              .when(F.col("difference").isNotNull(), "outside")
+              .when(F.col("punctuality").isNotNull(), "trips only")
+              .when(F.col("published_punctuality").isNotNull(), "published only").otherwise("neither"))
+    out = reliable_checkpoint(rated.select(
+        "month", "origin", "destination", "trips", "punctual", "punctuality", "published_run",
+        "published_punctuality", "difference", status.alias("status")))
+    for found, months in out.groupBy("status").count().collect():
+        log.info("route-months %s: %d", found, months)
+    return out

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from punctum import presets
 from punctum.functions import minutes_between, route_label
 from punctum.operators.calendar import week_calendar
-from punctum.operators.joins import broadcast_if_small
 from punctum.operators.kpis import (
     delay_kpis, equal_width_bins, indicator_columns, mask_low_support, min_support, top_k,
     with_median,
@@ -54,8 +53,8 @@ def delays_by_department(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     stats = delay_kpis(inputs.enriched_trips(spark, data_dir), ["dest_department_code"], (),
                        mean=True, median=True)
     first = top_k(stats, k, [F.col("dest_department_code")])
-    names = broadcast_if_small(read_table(spark, data_dir, "departments").select(
-        F.col("department_code").alias("_code"), F.col("department_name").alias("dest_department")))
+    names = read_table(spark, data_dir, "departments").select(
+        F.col("department_code").alias("_code"), F.col("department_name").alias("dest_department"))
     out = first.join(names, first["dest_department_code"] == names["_code"], "left")
     return out.select("dest_department_code", "dest_department", "mean_delay", "median_delay",
                       "trips").orderBy("dest_department_code")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from punctum.config import new_work_dir
 from punctum.functions import minutes_between
 from punctum.operators.kpis import with_median
 from punctum.plans import inputs
+from punctum.sources import read_clean, write_partitioned
+
+log = logging.getLogger("punctum.stops")
 
 TRIP_RUN = ["trip_id", "service_date", "file_year"]
 
@@ -91,3 +97,39 @@ FROM gains
 WHERE point_code IS DISTINCT FROM origin_code AND point_code IS DISTINCT FROM dest_code
 GROUP BY ALL
 """
+
+
+def clean_stops(stops: DataFrame) -> DataFrame:
+    """Every timing point of every trip once, with its delay and the leg that led to it.
+
+    A point without an observed time takes the estimated one.  Of repeated deliveries of a point
+    the first one counts.  The leg starts at the trip's point before, however many ranks lie between.
+    """
+    trip = ["service_family", "year", "trip_id", "service_date"]
+    timed = stops.withColumnRenamed("file_year", "year") \
+        .withColumn("passed_at", F.coalesce("observed_at", "estimated_at")) \
+        .dropna(subset=["stop_rank", "point_code", "scheduled_at", "passed_at"])
+    copied = ["train_number", "operator_name", "point_code", "point_name", "event_type",
+              F.col("distance_m").cast("double").alias("distance_m"), "scheduled_at", "passed_at",
+              F.col("observed_at").isNull().alias("is_estimated")]
+    once = timed.groupBy(*trip, "stop_rank").agg(F.min(F.struct("line_no", *copied)).alias("row")) \
+        .select(*trip, "stop_rank", "row.*").drop("line_no")
+    run = Window.partitionBy(*trip).orderBy("stop_rank")
+    return once.withColumns({
+        "delay": minutes_between("scheduled_at", "passed_at"),
+        "leg_scheduled": minutes_between(F.lag("scheduled_at").over(run), "scheduled_at"),
+        "leg_actual": minutes_between(F.lag("passed_at").over(run), "passed_at"),
+        "is_last": F.lead("stop_rank").over(run).isNull(),
+    })
+
+
+def ingest_stops(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the clean stops, replacing only the years and service families that have rows; return the table."""
+    path = table_path or new_work_dir(spark, "stops")
+    stops = inputs.stops(spark, data_dir)
+    clean = clean_stops(stops)
+    log.info("stop rows before cleaning: %d", stops.count())
+    write_partitioned(clean, path, ["year", "service_family"])
+    table = read_clean(spark, path).select(*clean.columns)
+    log.info("stop rows after cleaning: %d", table.count())
+    return table

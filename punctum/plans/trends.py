@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from punctum.config import reliable_checkpoint
 from punctum.plans import inputs
+from punctum.schemas import TRIP_KEY
 
 
 def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +30,29 @@ def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     rising = F.sum("rises").over(Window.partitionBy("route", "run").orderBy("month"))
     return changes.select("route", "month", "trips", "rate_15", "previous_rate", "change",
                           rising.cast("int").alias("rising_months"))
+
+
+#: What a trip has in common with the earlier trips that its history counts.
+HISTORY_GROUPS = {
+    "train": ["train_number"], "route": ["origin_code", "dest_code"], "dest": ["dest_code"],
+    "operator": ["operator_name"],
+}
+
+
+def trip_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each trip's train, route, destination and operator ran before its day, and how many late.
+
+    Late is 15 minutes or more.  Trips are summed per day first, so the running totals go over
+    days, not trips, and no trip sees its own day.  A trip without a value shares it with no other.
+    """
+    trips = reliable_checkpoint(inputs.clean_trips(spark, data_dir).select(*TRIP_KEY, "late_15"))
+    out = trips.drop("late_15")
+    for name, group in HISTORY_GROUPS.items():
+        before = Window.partitionBy(*group).orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
+        daily = trips.dropna(subset=group).groupBy(*group, "service_date").agg(
+            F.count("*").alias("n"), F.count_if("late_15").alias("late"))
+        past = daily.select(*group, "service_date", F.sum("n").over(before).alias(f"{name}_trips"),
+                            (F.sum("late").over(before) / F.sum("n").over(before)).alias(f"{name}_rate"))
+        out = out.join(past, [*group, "service_date"], "left")
+    history = [c for name in HISTORY_GROUPS for c in (f"{name}_trips", f"{name}_rate")]
+    return out.fillna(0, [f"{name}_trips" for name in HISTORY_GROUPS]).select(*TRIP_KEY, *history)

@@ -1,4 +1,4 @@
-"""Physical plan checks: one shuffle for trip assembly, checked broadcasts, no Python in jobs."""
+"""Physical plan checks: one shuffle for trip assembly, broadcast dimensions, no Python in jobs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from punctum.operators.joins import broadcast_if_small
+from punctum.operators.enrich import attach_stations
 from punctum.plans import inputs, reports, weather_reports
 
 
@@ -34,15 +34,11 @@ def test_dimensions_are_broadcast_and_reports_stay_in_the_jvm(spark, sf0001):
         assert "Python" not in head and "ArrowEval" not in head and "InPandas" not in head
 
 
-def test_broadcast_falls_back_to_a_shuffle_above_the_bound(spark):
-    big = spark.range(1000).withColumn("v", F.col("id") * 2)
-    small = spark.range(10).withColumn("w", F.col("id") + 1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = big.join(broadcast_if_small(small, max_bytes=8), "id")
-        assert "BroadcastHashJoin" not in plan_text(joined).split("\n\n")[0]
-        joined = big.join(broadcast_if_small(small), "id")
-        assert "BroadcastHashJoin" in plan_text(joined).split("\n\n")[0]
-        assert joined.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_replaced_dimension_files_are_read_again(spark, sf0001, tmp_path):
+    trips = inputs.clean_trips(spark, sf0001).limit(50)
+    path = str(tmp_path / "stations")
+    for region in ("North", "South"):
+        trips.select(F.col("dest_code").alias("station_code"), F.lit(region).alias("region")).distinct() \
+            .write.mode("overwrite").parquet(path)
+        found = attach_stations(trips, spark.read.parquet(path), ["region"])
+        assert [r[0] for r in found.dropna(subset=["dest_region"]).select("dest_region").distinct().collect()] == [region]
