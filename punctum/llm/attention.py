@@ -27,8 +27,6 @@ from punctum.llm.text import chunks, flat_bytes, gather, hash_spans, word_spans
 
 WINDOW, OVERLAP = 24, 4
 WIDTH, MIXTURE, ROWS = 16, 32, 4096
-#: Every so-many-th run of words of a training text is learnt from.
-EVERY, RUN = 8, 24
 _PAST = np.tri(WINDOW, dtype=np.float32)
 _FUTURE = np.where(np.tri(WINDOW, dtype=bool), np.float32(0), np.float32(-1e9))
 
@@ -97,6 +95,14 @@ def _mixture(w: Weights, inputs: np.ndarray) -> np.ndarray:
     return np.exp(z, out=z)
 
 
+def _summed(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places ``at``, and the sum of the ``rows`` of each."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    begin = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    return at[begin], np.add.reduceat(rows[order], begin, axis=0)
+
+
 def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple, error: np.ndarray) -> list[np.ndarray]:
     """Gradients by ``error``, that of the mixture's logits."""
     x, q, k, v, a, c = kept
@@ -107,7 +113,8 @@ def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple, erro
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
     dx = error @ w.own.T + dq @ w.query.T + dk @ w.key.T + dv @ w.value.T
     embedding = np.zeros_like(w.embedding)
-    np.add.at(embedding, inputs.ravel() % ROWS, flat(dx))
+    where, sums = _summed(inputs.ravel() % ROWS, flat(dx))
+    embedding[where] = sums
     position = np.zeros_like(w.position)
     position[:inputs.shape[1]] = dx.sum(0)
     return [embedding, position, flat(x).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv),
@@ -116,7 +123,7 @@ def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple, erro
 
 def _learn(model: Model, windows: np.ndarray, steps: int, batch: int = 128, rate: float = 0.02,
            seed: int = 0) -> tuple[Weights, np.ndarray]:
-    """At least ``steps`` steps of Adam, each window at least once; and expected uses of each distribution.
+    """Whole passes of Adam, of at least ``steps`` steps; and expected uses of each distribution in the last pass.
 
     ``windows`` has one more column than the model reads; -1 fills short ones.
     """
@@ -124,7 +131,7 @@ def _learn(model: Model, windows: np.ndarray, steps: int, batch: int = 128, rate
     mean, square = [np.zeros_like(a) for a in w.arrays()], [np.zeros_like(a) for a in w.arrays()]
     uses = np.zeros_like(model.shares)
     rng, per_pass = np.random.default_rng(seed), max(1, -(-len(windows) // batch))
-    total = max(steps, per_pass)
+    total = -(-steps // per_pass) * per_pass
     for step in range(total):
         if step % per_pass == 0:
             order = rng.permutation(len(windows))
@@ -136,7 +143,8 @@ def _learn(model: Model, windows: np.ndarray, steps: int, batch: int = 128, rate
         known = targets >= 0
         found *= known[..., None]
         if step >= total - per_pass:
-            np.add.at(uses, targets[known], found[known])
+            where, sums = _summed(targets[known], found[known])
+            uses[where] += sums
         error = (mix * known[..., None] - found) / max(int(known.sum()), 1)
         for a, m, s, g in zip(w.arrays(), mean, square, _gradient(w, inputs, mix, kept, error)):
             m += 0.1 * (g - m)
@@ -161,11 +169,10 @@ def _first_model(windows: np.ndarray, size: int, starts: np.ndarray) -> Model:
     belongs = rng.dirichlet(np.full(MIXTURE, 0.3), len(windows))
     for _ in range(25):
         uses = np.zeros((size, MIXTURE))
-        np.add.at(uses, token, belongs[row])
+        where, sums = _summed(token, belongs[row])
+        uses[where] = sums
         shares, starting = _shares(uses, starts)
-        likely = np.zeros((len(windows), MIXTURE))
-        np.add.at(likely, row, np.log(shares[token]))
-        likely += np.log(belongs.mean(0) + 1e-9)
+        likely = _summed(row, np.log(shares)[token])[1] + np.log(belongs.mean(0) + 1e-9)
         belongs = np.exp(likely - likely.max(1, keepdims=True))
         belongs /= belongs.sum(1, keepdims=True)
     return Model(Weights.fresh(), shares, starting)
@@ -191,30 +198,28 @@ def _subwords(vocabulary: BytePairVocabulary, data: np.ndarray, starts: np.ndarr
 
 
 def _training_windows(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
-    """Runs of words from all over each text, as rows of subword ids."""
+    """Each whole text as rows of subword ids, between one end before it and one after it.
+
+    A row begins with the last subword of the row before, so that every subword and the end is
+    predicted once.
+    """
     vocabulary = _vocabulary(source)
-    end = vocabulary.size
     for batch in chunks(batches, "text", 2 << 20):
         data, offsets = flat_bytes(batch.column("text"), lower=True)
         starts, ends, first = word_spans(data, offsets)
-        place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
-        hashes = hash_spans(data, starts, ends)
-        begins = np.flatnonzero(place % RUN == 0)
-        chance = np.add.reduceat(hashes, begins) >> np.uint64(32) if len(begins) else hashes
-        picked = begins[chance % np.uint64(EVERY) == 0]
-        of_run = np.searchsorted(begins, picked)
-        stop = np.minimum(np.concatenate([begins[1:], [len(starts)]])[of_run], len(starts))
-        words = gather(np.arange(len(starts)), picked, stop - picked)
-        ids, count = _subwords(vocabulary, data, starts[words], ends[words], hashes[words])
-        run = np.concatenate([[0], np.cumsum(count)])
-        edges = run[np.concatenate([[0], np.cumsum(stop - picked)])]
-        rows = np.full((len(picked), WINDOW + 1), -1, np.int32)
-        last = np.isin(stop, first[1:])
-        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            line = [end, *ids[a:b]] if place[picked[i]] == 0 else [*ids[a:b]]
-            line = (line + [end] if last[i] else line)[:WINDOW + 1]
-            rows[i, :len(line)] = line
-        yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["ids"])
+        ids, count = _subwords(vocabulary, data, starts, ends, hash_spans(data, starts, ends))
+        edge = np.concatenate([[0], np.cumsum(count)])[first]
+        size, text = np.diff(edge), np.arange(batch.num_rows)
+        line = np.full(len(ids) + 2 * len(text), vocabulary.size, np.int32)
+        line[np.arange(len(ids)) + 2 * np.repeat(text, size) + 1] = ids
+        number = size // WINDOW + 1
+        place = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+        at = (np.repeat(edge[:-1] + 2 * text, number) + place * WINDOW)[:, None] + np.arange(WINDOW + 1)
+        inside = at < np.repeat(edge[1:] + 2 * text + 2, number)[:, None]
+        rows = np.where(inside, line[np.minimum(at, len(line) - 1)], np.int32(-1))
+        borders = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.itemsize * (WINDOW + 1))
+        yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+            pa.binary(), len(rows), [None, pa.py_buffer(borders), pa.py_buffer(rows)])], ["ids"])
 
 
 def _trainer(model: Model, steps: int):
@@ -233,11 +238,11 @@ def _trainer(model: Model, steps: int):
 
 
 def train(texts: DataFrame, vocabulary: str, rounds: int = 2, trainers: int = 12, steps: int = 150) -> Model:
-    """Train on runs of words from every text of the column ``text``.
+    """Train on every subword of every text of the column ``text``.
 
-    In each round up to ``trainers`` tasks, each with 4096 runs or more, start from the same model and pass over their share of the
-    runs; their weights are averaged, and their expected uses added up.  A first guess
-    comes from up to 4096 runs.  Without texts, the model knows nothing and calls all subwords alike.
+    In each round up to ``trainers`` tasks, each with 4096 windows or more, start from the same model and pass over their share of the
+    windows; their weights are averaged, and their expected uses added up.  A first guess
+    comes from up to 4096 windows.  Without texts, the model knows nothing and calls all subwords alike.
     """
     bytes_of = _vocabulary(vocabulary)
     size = bytes_of.size + 1

@@ -114,6 +114,24 @@ def test_language_model_beats_counts_on_held_out_texts(spark, vocabulary):
     assert total == sum(len(x.split()) for i, x in rows if i % 10) + sum(1 for i, _ in rows if i % 10) + 1
 
 
+def test_training_windows_cover_every_text_whole(vocabulary):
+    texts = pa.array(ODD + ["word " * n for n in range(29, 36)])
+    data, offsets = flat_bytes(texts, lower=True)
+    starts, ends, first = word_spans(data, offsets)
+    ids, count = attention._subwords(bpe._vocabulary(vocabulary), data, starts, ends, hash_spans(data, starts, ends))
+    edge, end = np.concatenate([[0], np.cumsum(count)])[first], bpe._vocabulary(vocabulary).size
+    lines: list[list[int]] = []
+    for found in attention._training_windows([pa.RecordBatch.from_arrays([texts], ["text"])], vocabulary):
+        for row in found.column("ids").to_pylist():
+            window = [x for x in np.frombuffer(row, np.int32).tolist() if x >= 0]
+            if window[0] == end:
+                lines.append([])
+            else:
+                assert window[0] == lines[-1][-1]
+            lines[-1] += window[1:]
+    assert lines == [[*ids[a:b], end] for a, b in zip(edge[:-1], edge[1:])]
+
+
 def test_every_subword_is_scored_once_whatever_the_windows():
     rng = np.random.default_rng(8)
     shares, starting = attention._shares(rng.random((50, attention.MIXTURE)), np.arange(50) % 2 == 0)
