@@ -144,6 +144,18 @@ def test_every_subword_is_scored_once_whatever_the_windows():
     assert np.allclose(exact, quick / quick.sum(2, keepdims=True), atol=1e-5)
 
 
+def test_every_subword_is_scored_knowing_the_nine_before_it():
+    rng = np.random.default_rng(12)
+    shares, starting = attention._shares(rng.random((50, attention.MIXTURE)), np.arange(50) % 2 == 0)
+    model = attention.Model(attention.Weights.fresh(), shares, starting)
+    ids, first = rng.integers(0, 49, 120), np.array([0, 120])
+    full, _ = attention.subword_scores(model, ids, first, 49)
+    for at in range(9, 120):
+        other = ids.copy()
+        other[at - 9] = (ids[at - 9] + 1) % 49
+        assert attention.subword_scores(model, other, first, 49)[0][at] != full[at]
+
+
 def test_packing_is_gapless_and_close_to_the_bound(spark):
     rng = np.random.default_rng(9)
     lengths = [int(x) for x in rng.integers(1, 101, 3000)]
