@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -222,47 +223,73 @@ def _training_windows(batches: Iterable[pa.RecordBatch], source: str) -> Iterato
             pa.binary(), len(rows), [None, pa.py_buffer(borders), pa.py_buffer(rows)])], ["ids"])
 
 
+_LEARNT = "n long, weights binary, used binary, uses binary"
+
+
+def _learnt(n: int, weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    """A row for what ``n`` windows taught: all weights, and the expected uses of the subwords that occur."""
+    used = np.flatnonzero(uses.any(1)).astype(np.int32)
+    found = [weights.astype(np.float32), used, uses[used].astype(np.float32)]
+    return pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in found)],
+                                      ["n", "weights", "used", "uses"])
+
+
+def _combined(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row for many: the mean of their weights by number of windows, and the sum of their uses."""
+    total, weights, uses = 0, 0.0, np.zeros((size, MIXTURE))
+    for batch in batches:
+        for n, own, used, found in zip(*(c.to_pylist() for c in batch.columns)):
+            total, weights = total + n, weights + n * np.frombuffer(own, np.float32).astype(np.float64)
+            uses[np.frombuffer(used, np.int32)] += np.frombuffer(found, np.float32).reshape(-1, MIXTURE)
+    if total:
+        yield _learnt(total, weights / total, uses)
+
+
 def _trainer(model: Model, steps: int):
-    """One pass over a partition's windows; gives the weights, the expected uses and their number."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [x for b in batches for x in b.column("ids").to_pylist()]
-        if rows:
-            windows = np.frombuffer(b"".join(rows), np.int32).reshape(len(rows), -1)
+    """Learns from the windows of each trainer by itself, and combines what they taught."""
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (x for b in batches for x in zip(b.column("trainer").to_pylist(), b.column("ids").to_pylist()))
+        for _, own in groupby(rows, lambda x: x[0]):
+            windows = np.frombuffer(b"".join(x for _, x in own), np.int32).reshape(-1, WINDOW + 1)
             weights, uses = _learn(model, windows, steps)
-            used = np.flatnonzero(uses.any(1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([len(rows)], pa.int64()), pa.array([b"".join(a.tobytes() for a in weights.arrays())], pa.binary()),
-                 pa.array([used.tobytes()], pa.binary()), pa.array([uses[used].tobytes()], pa.binary())],
-                ["n", "weights", "used", "uses"])
-    return run
+            yield _learnt(len(windows), np.concatenate([a.ravel() for a in weights.arrays()]), uses)
+    return lambda batches: _combined(learn(batches), len(model.shares))
+
+
+def _in_levels(results: DataFrame, parts: int, size: int, fan_in: int = 8) -> DataFrame:
+    """The rows of about ``parts`` tasks combined into one, about ``fan_in`` at a time."""
+    while True:
+        parts = -(-parts // fan_in)
+        results = results.repartition(parts).mapInArrow(lambda b: _combined(b, size), _LEARNT)
+        if parts == 1:
+            return results
 
 
-def train(texts: DataFrame, vocabulary: str, rounds: int = 3, trainers: int = 12, steps: int = 150) -> Model:
+def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 8 << 20, steps: int = 150) -> Model:
     """Train on every subword of every text of the column ``text``.
 
-    In each round up to ``trainers`` tasks, each with 4096 windows or more, start from the same model and pass over their share of the
-    windows; their weights are averaged, and their expected uses added up.  A first guess
+    There is a trainer for about every ``share`` bytes of text.  In each round all trainers start from the same
+    model and pass over their own windows; their weights are averaged, and their expected uses added up,
+    in several levels, so that neither a task nor the driver holds more for a larger corpus.  A first guess
     comes from up to 4096 windows.  Without texts, the model knows nothing and calls all subwords alike.
     """
     bytes_of = _vocabulary(vocabulary)
     size = bytes_of.size + 1
     starts = np.array([p.startswith(b" ") for p in bytes_of.pieces] + [True])
     sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    windows = stored(texts.select("text").mapInArrow(lambda b: _training_windows(b, sent.value), "ids binary"), "windows")
-    some = windows.orderBy(F.xxhash64("ids")).limit(4096).collect()
+    trainers = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // share)
+    windows = stored(texts.select("text").mapInArrow(lambda b: _training_windows(b, sent.value), "ids binary")
+                     .repartition(trainers).withColumn("trainer", F.spark_partition_id()), "windows")
+    some = windows.select("ids").orderBy(F.xxhash64("ids")).limit(4096).collect()
     if not some:
         return Model(Weights.fresh(), *_shares(np.zeros((size, MIXTURE)), starts))
     first = np.frombuffer(b"".join(r["ids"] for r in some), np.int32).reshape(len(some), -1)
     model = _first_model(first, size, starts)
-    trainers = min(trainers, max(1, windows.count() // 4096))
     for _ in range(rounds):
-        share = windows.repartition(trainers, F.xxhash64("ids"))
-        results = share.mapInArrow(_trainer(model, steps), "n long, weights binary, used binary, uses binary").collect()
-        n = np.array([r["n"] for r in results], np.float64)
-        flat = sum(np.frombuffer(r["weights"], np.float32) * k for r, k in zip(results, n / n.sum())).astype(np.float32)
+        found = _in_levels(windows.mapInArrow(_trainer(model, steps), _LEARNT), trainers, size).first()
+        flat = np.frombuffer(found["weights"], np.float32)
         uses = np.zeros((size, MIXTURE))
-        for r in results:
-            uses[np.frombuffer(r["used"], np.int32)] += np.frombuffer(r["uses"], np.float32).reshape(-1, MIXTURE)
+        uses[np.frombuffer(found["used"], np.int32)] = np.frombuffer(found["uses"], np.float32).reshape(-1, MIXTURE)
         parts, at = [], 0
         for a in model.weights.arrays():
             parts.append(flat[at:at + a.size].reshape(a.shape))

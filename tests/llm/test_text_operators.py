@@ -132,6 +132,25 @@ def test_training_windows_cover_every_text_whole(vocabulary):
     assert lines == [[*ids[a:b], end] for a, b in zip(edge[:-1], edge[1:])]
 
 
+def test_trainers_are_combined_in_levels(spark):
+    rng = np.random.default_rng(13)
+    n, weights = rng.integers(1, 9, 70), rng.random((70, 5))
+    uses = rng.random((70, 40, attention.MIXTURE)) * (rng.random((70, 40, 1)) < 0.3)
+    rows = [tuple(c[0].as_py() for c in attention._learnt(int(a), b, c).columns) for a, b, c in zip(n, weights, uses)]
+    found = attention._in_levels(spark.createDataFrame(rows, attention._LEARNT).repartition(70), 70, 40).collect()
+    assert len(found) == 1 and found[0]["n"] == n.sum()
+    assert np.allclose(np.frombuffer(found[0]["weights"], np.float32), n @ weights / n.sum(), atol=1e-5)
+    total = np.zeros((40, attention.MIXTURE))
+    total[np.frombuffer(found[0]["used"], np.int32)] = np.frombuffer(found[0]["uses"], np.float32).reshape(-1, attention.MIXTURE)
+    assert np.allclose(total, uses.sum(0), atol=1e-4)
+
+
+def test_small_shares_train_as_well(spark, vocabulary):
+    texts = spark.createDataFrame([(f"red green blue {i % 7} " * 20,) for i in range(200)], "text string")
+    model = attention.train(texts, vocabulary, rounds=1, share=4000, steps=10)
+    assert np.isfinite(model.shares).all() and all(np.isfinite(a).all() for a in model.weights.arrays())
+
+
 def test_every_subword_is_scored_once_whatever_the_windows():
     rng = np.random.default_rng(8)
     shares, starting = attention._shares(rng.random((50, attention.MIXTURE)), np.arange(50) % 2 == 0)
