@@ -27,14 +27,15 @@ from punctum.llm.tables import stored
 from punctum.llm.text import chunks, flat_bytes, gather, hash_spans, word_spans
 
 WINDOW, OVERLAP = 32, 8
-WIDTH, MIXTURE, ROWS = 16, 32, 4096
+WIDTH, MIXTURE = 16, 32
 _PAST = np.tri(WINDOW, dtype=np.float32)
-_FUTURE = np.where(np.tri(WINDOW, dtype=bool), np.float32(0), np.float32(-1e9))
+#: Logits stay within these bounds, so that no exponential is infinite or zero.
+_LEAST, _MOST = np.float32(-60), np.float32(60)
 
 
 @dataclass
 class Weights:
-    """Everything that gradients change."""
+    """Everything that gradients change; the embedding has a row for each subword."""
 
     embedding: np.ndarray
     position: np.ndarray
@@ -46,10 +47,11 @@ class Weights:
     bias: np.ndarray
 
     @classmethod
-    def fresh(cls, seed: int = 3) -> Weights:
+    def fresh(cls, size: int, seed: int = 3) -> Weights:
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: rng.normal(0, 0.3 if shape[0] == ROWS else shape[0] ** -0.5, shape).astype(np.float32)
-        return cls(draw(ROWS, WIDTH), 0.1 * draw(WINDOW, WIDTH), draw(WIDTH, WIDTH), draw(WIDTH, WIDTH),
+        draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
+        embedding = rng.normal(0, 0.3, (size, WIDTH)).astype(np.float32)
+        return cls(embedding, 0.1 * draw(WINDOW, WIDTH), draw(WIDTH, WIDTH), draw(WIDTH, WIDTH),
                    draw(WIDTH, WIDTH), draw(WIDTH, MIXTURE), draw(WIDTH, MIXTURE), np.zeros(MIXTURE, np.float32))
 
     def arrays(self) -> list[np.ndarray]:
@@ -65,60 +67,63 @@ class Model:
     starting: np.ndarray
 
 
+def _bounded(logits: np.ndarray) -> np.ndarray:
+    np.maximum(logits, _LEAST, out=logits)
+    return np.minimum(logits, _MOST, out=logits)
+
+
 def _forward(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Weights of the mixed distributions after each of the ``inputs`` (windows by positions)."""
-    x = w.embedding[inputs % ROWS] + w.position[:inputs.shape[1]]
+    x = w.embedding.take(inputs, 0) + w.position
     q, k, v = x @ w.query, x @ w.key, x @ w.value
-    a = q @ k.transpose(0, 2, 1)
+    a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     a *= np.float32(WIDTH ** -0.5)
-    a += _FUTURE[:inputs.shape[1], :inputs.shape[1]]
-    a -= a.max(2, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(2, keepdims=True)
+    np.exp(_bounded(a), out=a)
+    a *= _PAST
+    a /= a @ np.ones((WINDOW, 1), np.float32)
     c = a @ v
     z = x @ w.own + c @ w.context + w.bias
-    z -= z.max(2, keepdims=True)
-    np.exp(z, out=z)
-    z /= z.sum(2, keepdims=True)
+    np.exp(_bounded(z), out=z)
+    z /= z @ np.ones((MIXTURE, 1), np.float32)
     return z, (x, q, k, v, a, c)
 
 
 def _mixture(w: Weights, inputs: np.ndarray) -> np.ndarray:
     """As :func:`_forward`, but up to a factor for each position, and in fewer passes."""
-    x = w.embedding[inputs % ROWS] + w.position[:inputs.shape[1]]
-    a = (x @ (w.query * np.float32(WIDTH ** -0.5))) @ (x @ w.key).transpose(0, 2, 1)
-    np.minimum(a, np.float32(60), out=a)
-    np.exp(a, out=a)
+    x = w.embedding.take(inputs, 0) + w.position
+    a = (x @ (w.query * np.float32(WIDTH ** -0.5))) @ np.ascontiguousarray((x @ w.key).transpose(0, 2, 1))
+    np.exp(_bounded(a), out=a)
     a *= _PAST
     c = a @ np.concatenate([x @ w.value, np.ones((*inputs.shape, 1), np.float32)], 2)
     z = x @ w.own + (c[..., :-1] / c[..., -1:]) @ w.context + w.bias
-    np.minimum(z, np.float32(60), out=z)
-    return np.exp(z, out=z)
+    return np.exp(_bounded(z), out=z)
 
 
 def _summed(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct places ``at``, and the sum of the ``rows`` of each."""
-    order = np.argsort(at, kind="stable")
+    order = np.argsort(at.astype(np.uint16) if at.max() < 1 << 16 else at, kind="stable")  # short numbers sort faster
     at = at[order]
     begin = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     return at[begin], np.add.reduceat(rows[order], begin, axis=0)
 
 
-def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple, error: np.ndarray) -> list[np.ndarray]:
-    """Gradients by ``error``, that of the mixture's logits."""
+def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple,
+              error: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct inputs, and gradients by ``error``, that of the mixture's logits.
+
+    The gradient of the embedding has only the rows of these inputs.
+    """
     x, q, k, v, a, c = kept
     flat = lambda m: m.reshape(-1, m.shape[-1])
     dc = error @ w.context.T
-    da = dc @ v.transpose(0, 2, 1)
-    ds = a * (da - (a * da).sum(2, keepdims=True)) * np.float32(WIDTH ** -0.5)
+    ds = dc @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    ds -= np.einsum("ijk,ijk->ij", a, ds)[..., None]
+    ds *= a
+    ds *= np.float32(WIDTH ** -0.5)
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
-    dx = error @ w.own.T + dq @ w.query.T + dk @ w.key.T + dv @ w.value.T
-    embedding = np.zeros_like(w.embedding)
-    where, sums = _summed(inputs.ravel() % ROWS, flat(dx))
-    embedding[where] = sums
-    position = np.zeros_like(w.position)
-    position[:inputs.shape[1]] = dx.sum(0)
-    return [embedding, position, flat(x).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv),
+    dx = np.concatenate([error, dq, dk, dv], 2) @ np.concatenate([w.own, w.query, w.key, w.value], 1).T
+    where, embedding = _summed(inputs.ravel(), flat(dx))
+    return where, [embedding, dx.sum(0), flat(x).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv),
             flat(x).T @ flat(error), flat(c).T @ flat(error), flat(error).sum(0)]
 
 
@@ -139,18 +144,20 @@ def _learn(model: Model, windows: np.ndarray, steps: int, batch: int = 128, rate
         at = order[step % per_pass * batch:][:batch]
         inputs, targets = np.maximum(windows[at, :-1], 0), windows[at, 1:]
         mix, kept = _forward(w, inputs)
-        found = mix * model.shares[np.maximum(targets, 0)]
-        found /= found.sum(2, keepdims=True) + np.float32(1e-30)
+        found = mix * model.shares.take(np.maximum(targets, 0), 0)
+        found /= found @ np.ones((MIXTURE, 1), np.float32) + np.float32(1e-30)
         known = targets >= 0
         found *= known[..., None]
         if step >= total - per_pass:
             where, sums = _summed(targets[known], found[known])
             uses[where] += sums
         error = (mix * known[..., None] - found) / max(int(known.sum()), 1)
-        for a, m, s, g in zip(w.arrays(), mean, square, _gradient(w, inputs, mix, kept, error)):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            a -= rate * (1 - 0.9 * step / total) * (m / (1 - 0.9 ** (step + 1))) / (np.sqrt(s / (1 - 0.99 ** (step + 1))) + 1e-8)
+        where, gradients = _gradient(w, inputs, mix, kept, error)
+        for a, m, s, g in zip(w.arrays(), mean, square, gradients):
+            own = where if a is w.embedding else slice(None)  # other subwords keep their embedding
+            m[own] += 0.1 * (g - m[own])
+            s[own] += 0.01 * (g * g - s[own])
+            a[own] -= rate * (1 - 0.9 * step / total) * (m[own] / (1 - 0.9 ** (step + 1))) / (np.sqrt(s[own] / (1 - 0.99 ** (step + 1))) + 1e-8)
     return w, uses
 
 
@@ -176,7 +183,7 @@ def _first_model(windows: np.ndarray, size: int, starts: np.ndarray) -> Model:
         likely = _summed(row, np.log(shares)[token])[1] + np.log(belongs.mean(0) + 1e-9)
         belongs = np.exp(likely - likely.max(1, keepdims=True))
         belongs /= belongs.sum(1, keepdims=True)
-    return Model(Weights.fresh(), shares, starting)
+    return Model(Weights.fresh(size), shares, starting)
 
 
 # ---- subwords of words ----------------------------------------------------------------------
@@ -282,7 +289,7 @@ def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 8 <<
                      .repartition(trainers).withColumn("trainer", F.spark_partition_id()), "windows")
     some = windows.select("ids").orderBy(F.xxhash64("ids")).limit(4096).collect()
     if not some:
-        return Model(Weights.fresh(), *_shares(np.zeros((size, MIXTURE)), starts))
+        return Model(Weights.fresh(size), *_shares(np.zeros((size, MIXTURE)), starts))
     first = np.frombuffer(b"".join(r["ids"] for r in some), np.int32).reshape(len(some), -1)
     model = _first_model(first, size, starts)
     for _ in range(rounds):

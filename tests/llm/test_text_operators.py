@@ -154,7 +154,7 @@ def test_small_shares_train_as_well(spark, vocabulary):
 def test_every_subword_is_scored_once_whatever_the_windows():
     rng = np.random.default_rng(8)
     shares, starting = attention._shares(rng.random((50, attention.MIXTURE)), np.arange(50) % 2 == 0)
-    model = attention.Model(attention.Weights.fresh(), shares, starting)
+    model = attention.Model(attention.Weights.fresh(50), shares, starting)
     first = np.array([0, 1, 31, 64, 97, 400])
     full, start = attention.subword_scores(model, rng.integers(0, 49, 400), first, 49)
     assert np.isfinite(full).all() and (full < 0).all() and (start < 0).all()
@@ -166,7 +166,7 @@ def test_every_subword_is_scored_once_whatever_the_windows():
 def test_every_subword_is_scored_knowing_the_nine_before_it():
     rng = np.random.default_rng(12)
     shares, starting = attention._shares(rng.random((50, attention.MIXTURE)), np.arange(50) % 2 == 0)
-    model = attention.Model(attention.Weights.fresh(), shares, starting)
+    model = attention.Model(attention.Weights.fresh(50), shares, starting)
     ids, first = rng.integers(0, 49, 120), np.array([0, 120])
     full, _ = attention.subword_scores(model, ids, first, 49)
     for at in range(9, 120):
@@ -175,6 +175,13 @@ def test_every_subword_is_scored_knowing_the_nine_before_it():
         assert attention.subword_scores(model, other, first, 49)[0][at] != full[at]
 
 
+def test_each_subword_has_its_own_embedding():
+    weights = attention.Weights.fresh(9000)
+    inputs = np.full((1, attention.WINDOW), 5)
+    found = [attention._mixture(weights, inputs + more) for more in (0, 1024, 2048, 4096, 8192)]
+    assert all(not np.allclose(a, b) for i, a in enumerate(found) for b in found[:i])
+
+
 def test_packing_is_gapless_and_close_to_the_bound(spark):
     rng = np.random.default_rng(9)
     lengths = [int(x) for x in rng.integers(1, 101, 3000)]
