@@ -22,31 +22,36 @@ from punctum.llm.tables import components, stored
 BLOCK = 2048
 
 
-def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The usable vectors scaled to length 1, and which rows they are.
+def _units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The usable vectors scaled to length 1, and which rows they are, for each dimension.
 
-    Null and zero vectors and those with null or non-finite components are left out, as are
-    vectors of another dimension than most have.
+    Null and zero vectors and those with null or non-finite components are left out.
     """
-    sizes = np.array([-1 if s is None else s for s in pc.list_value_length(column).to_pylist()], np.int64)
-    if not (sizes > 0).any():
-        return np.zeros((0, 0)), np.zeros(0, np.int64)
-    width = np.bincount(sizes[sizes > 0]).argmax()
-    rows = np.flatnonzero(sizes == width)
-    values = pc.list_flatten(column.take(pa.array(rows))).cast(pa.float64())
-    found = np.asarray(pc.fill_null(values, np.nan)).reshape(-1, width)
-    usable = np.isfinite(found).all(1)
-    largest = np.abs(np.where(np.isfinite(found), found, 0)).max(1)
-    usable &= largest > 0
-    found, rows = found[usable] / largest[usable, None], rows[usable]
-    return found / np.linalg.norm(found, axis=1, keepdims=True), rows
+    sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0))
+    for width in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == width)
+        values = pc.list_flatten(column.take(pa.array(rows))).cast(pa.float64())
+        found = np.asarray(pc.fill_null(values, np.nan)).reshape(-1, width)
+        usable = np.isfinite(found).all(1)
+        largest = np.abs(np.where(np.isfinite(found), found, 0)).max(1)
+        usable &= largest > 0
+        found, rows = found[usable] / largest[usable, None], rows[usable]
+        yield found / np.linalg.norm(found, axis=1, keepdims=True), rows
 
 
 def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, rows = _units(batch.column("vector"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row").take(pa.array(rows)), pa.array([v.tobytes() for v in found], pa.binary())], ["row", "unit"])
+        for found, rows in _units(batch.column("vector")):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(rows)), pa.array([v.tobytes() for v in found], pa.binary())], ["row", "unit"])
+
+
+def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch, those of each dimension by themselves."""
+    for batch in batches:
+        sizes = np.asarray(pc.binary_length(batch.column("unit")))
+        for size in np.unique(sizes):
+            yield batch if (sizes == size).all() else batch.filter(pa.array(sizes == size))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -56,9 +61,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _buckets(batches: Iterable[pa.RecordBatch], tables: int, projections: int, width: float,
              seed: int) -> Iterator[pa.RecordBatch]:
     drawn: dict[int, tuple] = {}
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in _by_dimension(batches):
         found = _matrix(batch.column("unit"))
         if found.shape[1] not in drawn:
             rng = np.random.default_rng([seed, found.shape[1]])
@@ -75,7 +78,7 @@ def _buckets(batches: Iterable[pa.RecordBatch], tables: int, projections: int, w
 
 
 def _linked(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by bucket: the smallest row of each linked group of a bucket, beside the others."""
+    """For rows sorted by bucket and dimension: the smallest row of each linked group of a bucket, beside the others."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
@@ -91,7 +94,9 @@ def _linked(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.Reco
 
 def _groups(table: pa.Table, least: float) -> pa.RecordBatch:
     bucket, row = np.asarray(table["bucket"]), np.asarray(table["row"])
-    border = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(0, int)
+    size = np.asarray(pc.binary_length(table["unit"]))
+    change = (bucket[1:] != bucket[:-1]) | (size[1:] != size[:-1])
+    border = np.flatnonzero(np.concatenate([[True], change, [True]])) if len(bucket) else np.zeros(0, int)
     left, right = [], []
     for a, b in zip(border[:-1], border[1:]):
         if b - a < 2:
@@ -154,6 +159,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     then compared, in blocks.  Equal vectors are compared once and counted as often as they occur.
 
     Null and zero vectors and those with null or non-finite components link with nothing.
+    Vectors link only with others of their dimension.
     Repeated rows each give a row and link with each other; a null id is never the smallest.
     """
     rows = stored(vectors.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"))
@@ -162,7 +168,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     distinct = stored(units.groupBy("unit").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "distinct")
     spread = distinct.select("row", "unit").mapInArrow(
         lambda b: _buckets(b, tables, projections, width, seed), "bucket long, row long, unit binary")
-    links = spread.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    links = spread.repartition("bucket").sortWithinPartitions("bucket", F.octet_length("unit")).mapInArrow(
         lambda b: _linked(b, min_cosine), "a long, b long")
     group = components(links, "a", "b").withColumnRenamed("node", "row")
     member = stored(distinct.join(group, "row"), "members")

@@ -85,6 +85,13 @@ def test_vectors_match_brute_force(spark):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_vectors_of_every_dimension_link(spark):
+    rows = [(i, [1.0, float(i % 2), 0.5][:2 + i % 3 // 2]) for i in range(60)] + [(60, [3.0]), (61, [2.0]), (62, [-1.0])]
+    found = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1))
+    expected = {i: min(j for j, other in rows if other == own) for i, own in rows} | {61: 60}
+    assert {r["vec_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_shards_are_even_gapless_and_keep_groups_together(spark):
     random.seed(5)
     rows = [(i, random.randint(1, 500), "hot" if i % 3 == 0 else f"g{i // 4}") for i in range(6000)]
