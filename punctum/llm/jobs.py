@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctum.config import new_work_dir
 from punctum.llm import (
-    attention, boilerplate, bpe, fingerprints, neighbours, packing, repetition, shards, toxicity,
+    attention, boilerplate, bpe, divergence, fingerprints, neighbours, packing, repetition, shards, token_files, toxicity,
 )
 
 
@@ -90,3 +91,17 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("training"))
     return attention.score_documents(docs, vocabulary, "training").drop("training")
+
+
+def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as binary files; every document's place and checksum, read back from them."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    target = new_work_dir(spark, "token-files")
+    tokenizer = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    token_files.write_token_files(docs, tokenizer, target, end_id=2)
+    return token_files.read_token_files(docs.select("doc_id"), target, checksums=True)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that mark each out."""
+    return divergence.source_divergence(documents(spark, folder))
