@@ -38,11 +38,16 @@ from punctum.llm.text import chunks, flat_bytes, gather, hash_spans
 #: Keys of an index bucket, on average.
 BUCKET_KEYS = 500_000
 #: Text that is tokenised at once; a longer text comes alone.
-TEXT_AT_ONCE = 16 << 20
+TEXT_AT_ONCE = 32 << 20
 #: Bytes of ids that are read at once; a longer document comes alone.
 IDS_AT_ONCE = 8 << 20
 
 
+#: First bytes of characters that are no white space; some of the others are.
+_VISIBLE = np.zeros(256, bool)
+_VISIBLE[[*range(33, 127), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+
+
 # ---- tokens ---------------------------------------------------------------------------------
 
 def read_tokenizer(path: str) -> str:
@@ -51,11 +56,17 @@ def read_tokenizer(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(source: str) -> Tokenizer:
+def _tokenizer(source: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and how many bytes of text each of its tokens stands for."""
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return tokenizer
+    sizes = np.zeros(1 + max(tokenizer.get_vocab().values()), np.int64)
+    for token, i in tokenizer.get_vocab().items():  # a letter for each byte
+        sizes[i] = len(token)
+    for i, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[i] = len(token.content.encode())
+    return tokenizer, sizes
 
 
 def _spans(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -65,39 +76,37 @@ def _spans(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     starts = np.zeros(len(data) + 1, bool)
     starts[offsets] = True
-    starts[:-2] |= (data[:-1] == 32) & (data[1:] > 32) & (data[1:] < 127) & ~starts[1:-1]
+    starts[:-2] |= (data[:-1] == 32) & _VISIBLE[data[1:]] & ~starts[1:-1]
     return np.flatnonzero(starts[:-1])
 
 
-def encode(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode(source: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after the other, and how many each has; for byte-level tokenizers.
 
-    Each distinct word is encoded once, many in one call, kept apart by a special token.
+    Each distinct word is encoded once.  Words that start where a text can be cut are joined for
+    it, and told apart afterwards by the bytes that the tokens stand for.
     """
+    tokenizer, sizes = _tokenizer(source)
     starts = _spans(data, offsets)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
     ends = np.append(starts[1:], len(data))
     _, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    words = [whole[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-    mark, border = max((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items())
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    apart = {k: tokenizer.encode(w, add_special_tokens=False).ids for k, w in enumerate(words) if any(t in w for t in special)}
-    joined = ["" if k in apart else w for k, w in enumerate(words)]
-    parts = []
-    for k in range(0, len(joined), 2000):
-        found = tokenizer.encode_batch_fast([border.join(joined[k:k + 2000])], add_special_tokens=False)[0]
-        parts += [np.array(found.ids, np.int64), np.array([mark])]
-    ids = np.concatenate(parts)
-    marks = np.append(-1, np.flatnonzero(ids == mark))
-    begin, count = marks[:-1] + 1, np.diff(marks) - 1
-    for k, own in apart.items():
-        begin[k], count[k] = len(ids), len(own)
-        ids = np.append(ids, own)
-    per = count[which]
+    joins = (data[starts] == 32) & (ends - starts > 1) & _VISIBLE[data[np.minimum(starts + 1, len(data) - 1)]]
+    order = np.argsort(joins[where], kind="stable")  # the first words of texts, which stay alone, come first
+    size = (ends - starts)[where[order]]
+    words = gather(data, starts[where[order]], size).tobytes()
+    borders = np.append(0, np.cumsum(size))
+    alone = int((~joins[where]).sum())
+    cuts = borders[[*range(alone), *range(alone, len(size), 50), len(size)]].tolist()
+    texts = [words[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
+    ids = np.concatenate([np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.int64) for t in texts])
+    begin = np.searchsorted(np.append(0, np.cumsum(sizes[ids])), borders)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    per = np.diff(begin)[place[which]]
     run = np.append(0, np.cumsum(per))[np.searchsorted(starts, offsets)]
-    return gather(ids, begin[which], per), np.diff(run)
+    return gather(ids, begin[place[which]], per), np.diff(run)
 
 
 # ---- the perfect hash -----------------------------------------------------------------------
@@ -166,14 +175,13 @@ def _with_hashes(rows: DataFrame, buckets: int) -> DataFrame:
 def _write(batches: Iterable[pa.RecordBatch], folder: str, source: str, end_id: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Write the ids of a task's documents into one file; an entry for each document."""
     files, root = pyarrow.fs.FileSystem.from_uri(folder)
-    tokenizer = _tokenizer(source)
-    kind = np.dtype("<u2") if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.dtype("<u4")
+    kind = np.dtype("<u2") if max(len(_tokenizer(source)[1]), end_id + 1) <= 1 << 16 else np.dtype("<u4")
     shard, name, out, written, place = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.bin", None, 0, 0
     for batch in chunks(batches, "text", TEXT_AT_ONCE):
         if not batch.num_rows:
             continue
         out = out or files.open_output_stream(f"{root}/{name}")
-        ids, count = encode(tokenizer, *flat_bytes(batch.column("text")))
+        ids, count = encode(source, *flat_bytes(batch.column("text")))
         out.write(np.insert(ids, np.cumsum(count), end_id).astype(kind).tobytes())
         count += 1
         n = len(count)

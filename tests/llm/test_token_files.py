@@ -30,7 +30,7 @@ def test_encoding_equals_the_library(source):
     random.seed(3)
     texts = ODD + ["".join(random.choices(["a", "B", "'s", " ", " ", "\n", "é", "7", ".", " ", "\t", "<|endoftext|>"], k=30)) for _ in range(500)]
     tokenizer = Tokenizer.from_str(source)
-    ids, count = token_files.encode(tokenizer, *flat_bytes(pa.array(texts)))
+    ids, count = token_files.encode(source, *flat_bytes(pa.array(texts)))
     found = np.split(ids, np.cumsum(count)[:-1])
     for text, own in zip(texts, found):
         assert own.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
