@@ -38,7 +38,7 @@ from punctum.llm.text import chunks, flat_bytes, gather, hash_spans
 #: Keys of an index bucket, on average.
 BUCKET_KEYS = 500_000
 #: Text that is tokenised at once; a longer text comes alone.
-TEXT_AT_ONCE = 32 << 20
+TEXT_AT_ONCE = 4 << 20
 #: Bytes of ids that are read at once; a longer document comes alone.
 IDS_AT_ONCE = 8 << 20
 
