@@ -205,6 +205,18 @@ def _subwords(vocabulary: BytePairVocabulary, data: np.ndarray, starts: np.ndarr
     return gather(ids, begin[which], count[which]).astype(np.int64), count[which]
 
 
+def _stored_type(size: int) -> np.dtype:
+    """The type that the ids of ``size`` subwords are stored in; its last value fills short rows."""
+    return np.dtype("<u2") if size < 1 << 16 else np.dtype("<u4")
+
+
+def unpacked(rows: Iterable[bytes], size: int) -> np.ndarray:
+    """Stored rows of subword ids as a matrix in which -1 fills short ones."""
+    kind = _stored_type(size)
+    found = np.frombuffer(b"".join(rows), kind)
+    return np.where(found == np.iinfo(kind).max, -1, found.astype(np.int32)).astype(np.int32).reshape(-1, WINDOW + 1)
+
+
 def _training_windows(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
     """Each whole text as rows of subword ids, between one end before it and one after it.
 
@@ -224,7 +236,8 @@ def _training_windows(batches: Iterable[pa.RecordBatch], source: str) -> Iterato
         place = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
         at = (np.repeat(edge[:-1] + 2 * text, number) + place * WINDOW)[:, None] + np.arange(WINDOW + 1)
         inside = at < np.repeat(edge[1:] + 2 * text + 2, number)[:, None]
-        rows = np.where(inside, line[np.minimum(at, len(line) - 1)], np.int32(-1))
+        kind = _stored_type(vocabulary.size + 1)
+        rows = np.where(inside, line[np.minimum(at, len(line) - 1)].astype(np.int64), np.iinfo(kind).max).astype(kind)
         borders = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.itemsize * (WINDOW + 1))
         yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
             pa.binary(), len(rows), [None, pa.py_buffer(borders), pa.py_buffer(rows)])], ["ids"])
@@ -257,7 +270,7 @@ def _trainer(model: Model, steps: int):
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (x for b in batches for x in zip(b.column("trainer").to_pylist(), b.column("ids").to_pylist()))
         for _, own in groupby(rows, lambda x: x[0]):
-            windows = np.frombuffer(b"".join(x for _, x in own), np.int32).reshape(-1, WINDOW + 1)
+            windows = unpacked((x for _, x in own), len(model.shares))
             weights, uses = _learn(model, windows, steps)
             yield _learnt(len(windows), np.concatenate([a.ravel() for a in weights.arrays()]), uses)
     return lambda batches: _combined(learn(batches), len(model.shares))
@@ -272,7 +285,7 @@ def _in_levels(results: DataFrame, parts: int, size: int, fan_in: int = 8) -> Da
             return results
 
 
-def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 8 << 20, steps: int = 150) -> Model:
+def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 32 << 20, steps: int = 150) -> Model:
     """Train on every subword of every text of the column ``text``.
 
     There is a trainer for about every ``share`` bytes of text.  In each round all trainers start from the same
@@ -290,8 +303,7 @@ def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 8 <<
     some = windows.select("ids").orderBy(F.xxhash64("ids")).limit(4096).collect()
     if not some:
         return Model(Weights.fresh(size), *_shares(np.zeros((size, MIXTURE)), starts))
-    first = np.frombuffer(b"".join(r["ids"] for r in some), np.int32).reshape(len(some), -1)
-    model = _first_model(first, size, starts)
+    model = _first_model(unpacked((r["ids"] for r in some), size), size, starts)
     for _ in range(rounds):
         found = _in_levels(windows.mapInArrow(_trainer(model, steps), _LEARNT), trainers, size).first()
         flat = np.frombuffer(found["weights"], np.float32)

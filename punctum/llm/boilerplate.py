@@ -52,9 +52,10 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", doc_id: str = "do
     stays = hits.groupBy("hash").agg(F.min(place).alias("first")).select("first.row", "first.pos")
     # joined by place, not by line: a line on every page would else meet itself in one task
     gone = hits.join(stays, ["row", "pos"], "left_anti").groupBy("row").agg(F.collect_list("pos").alias("gone"))
-    parts = F.split(at[text], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone"))
-    clean = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
-    return rows.join(gone, "row", "left") \
+    # the array around the lines has them split once, not again for every line that is kept
+    clean = F.transform(F.array(F.split(at[text], "\n")), lambda parts: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone")), lambda i: F.get(parts, i)), "\n"))[0]
+    # texts take the same way whatever the number of lines removed
+    return rows.join(gone.hint("merge"), "row", "left") \
         .withColumn(at[text], F.when(F.col("gone").isNull(), F.col(at[text])).otherwise(clean)) \
         .select(*names).toDF(*docs.columns)

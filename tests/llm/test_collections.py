@@ -119,6 +119,37 @@ def test_shared_lines_stay_in_one_document(spark):
     assert boilerplate.remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def plain_removal(rows, min_sites):
+    """Texts of (id, text, site) without the lines of ``min_sites`` sites, but for the first place of each."""
+    sites, first = {}, {}
+    for i, text, site in sorted(rows, key=lambda r: r[0]):
+        for pos, line in enumerate((text or "").split("\n")):
+            if line.strip(" \t\r\v\f"):
+                sites.setdefault(line, set()).update({site} - {None})
+                first.setdefault(line, (i, pos))
+    gone = {line for line, s in sites.items() if len(s) >= min_sites}
+    return {i: None if text is None else "\n".join(x for pos, x in enumerate(text.split("\n")) if x not in gone or first[x] == (i, pos))
+            for i, text, _ in rows}
+
+
+def test_shared_lines_match_brute_force(spark):
+    random.seed(11)
+    lines = [f"line {i}" for i in range(60)] + ["", " ", "\t"]
+    rows = [(i, "\n".join(random.choices(lines[i % 9:i % 9 + 40] + lines[-3:], k=random.randint(0, 12))), f"s{random.randrange(12)}") for i in range(150)]
+    rows += [(500, None, "s1"), (501, "line 3\nline 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in boilerplate.remove_shared_lines(docs, min_sites=8).collect()}
+    assert found == plain_removal(rows, 8) and found != {i: x for i, x, _ in rows}
+
+
+def test_shared_lines_of_a_very_long_text(spark):
+    long = [f"own {i}" if i % 2 else f"shared {i % 5000}" for i in range(100_000)]
+    rows = [(100 + i, "\n".join(f"shared {k}" for k in range(0, 5000, 2)), f"s{i}") for i in range(8)] + [(200, "\n".join(long), "s9")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in boilerplate.remove_shared_lines(docs, min_sites=8).collect()}
+    assert found[200].split("\n") == long[1::2] and found[100] == rows[0][1] and found[101] == ""
+
+
 def test_preferences_share_their_prompt(spark):
     # made-up conversations
     good = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye"), (2, 0, None, None), (3, 0, "user", "alone")]

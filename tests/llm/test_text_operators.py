@@ -123,7 +123,7 @@ def test_training_windows_cover_every_text_whole(vocabulary):
     lines: list[list[int]] = []
     for found in attention._training_windows([pa.RecordBatch.from_arrays([texts], ["text"])], vocabulary):
         for row in found.column("ids").to_pylist():
-            window = [x for x in np.frombuffer(row, np.int32).tolist() if x >= 0]
+            window = [x for x in attention.unpacked([row], end + 1)[0].tolist() if x >= 0]
             if window[0] == end:
                 lines.append([])
             else:
