@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctum import presets
-from punctum.functions import bin_label
+from punctum.functions import bin_label, null_sentinels
+from punctum.operators.geocode import nearest_place
 from punctum.schemas import STATION_ATTRIBUTES
 
 
@@ -82,3 +83,28 @@ def attach_weather(enriched: DataFrame, weather_daily: DataFrame,
     out = enriched.join(w, (enriched["dest_region"] == w["_w_region"])
                         & (enriched["service_date"] == w["_w_date"]), "left")
     return out.drop("_w_region", "_w_date")
+
+
+def attach_hourly_weather(trips: DataFrame, stations: DataFrame, reports: DataFrame, cell_deg: float = 4.0) -> DataFrame:
+    """The report nearest to each trip's origin in the hour it left (left join, never adds rows).
+
+    Positions come from ``stations``, the southernmost and then westernmost of several under one code.
+    The search runs once for each position and hour, however many trips left there.  Ties in distance go to the earliest report,
+    then the lowest station id.  Missing measures stay null; no other report stands in.
+    """
+    places = stations.dropna(subset=["lat", "lon"]).groupBy(F.col("station_code").alias("_code")) \
+        .agg(F.min(F.struct("lat", "lon")).alias("_at"))
+    left = trips.join(places, trips["origin_code"] == places["_code"], "left").withColumns({
+        "latitude": F.col("_at.lat"), "longitude": F.col("_at.lon"),
+        "_day": F.to_date("dep_observed"), "_hour": F.hour("dep_observed")}).drop("_code", "_at")
+    key = ["latitude", "longitude", "_day", "_hour"]
+    heard = reports.select(
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.to_date("observed_at").alias("_day"),
+        F.hour("observed_at").alias("_hour"), F.col("observed_at").alias("weather_at"), F.col("station_id").alias("weather_station"),
+        ((null_sentinels("temp_f", presets.WEATHER_SENTINELS) - 32.0) * 5.0 / 9.0).alias("temp_c"),
+        (null_sentinels("gust_kn", presets.WEATHER_SENTINELS) * presets.KNOTS_TO_KMH).alias("gust_kmh"),
+        (null_sentinels("prcp_in", presets.WEATHER_SENTINELS) * presets.INCH_TO_MM).alias("prcp_mm"),
+        (null_sentinels("visib_mi", presets.WEATHER_SENTINELS) * presets.MILE_TO_KM).alias("visib_km"))
+    near = nearest_place(left.select(*key).distinct(), heard, cell_deg, ["_day", "_hour"], ["weather_at", "weather_station"])
+    return left.join(near, key, "left").select(
+        *trips.columns, "weather_station", "weather_at", "distance_km", "temp_c", "gust_kmh", "prcp_mm", "visib_km")

@@ -10,10 +10,13 @@ pairing every point with every place.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctum.config import reliable_checkpoint
 from punctum.functions import haversine_km
 from punctum.functions.columns import EARTH_RADIUS_KM
 
@@ -42,22 +45,28 @@ def _guarantee_km(k: int, cell_deg: float, ncols: int) -> F.Column:
     return F.lit(EARTH_RADIUS_KM) * F.least(lat_rad, lon_rad)
 
 
-def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """For each (latitude, longitude) row of ``points``: the nearest place.
+def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0, on: Sequence[str] = (),
+                  order: Sequence[str] = ("place_id",)) -> DataFrame:
+    """For each row of ``points``: the nearest place.
 
-    ``points`` has distinct ``latitude``, ``longitude``; ``places`` has
-    ``place_id``, ``lat``, ``lon`` and ``admin_name``.  Returns the points with
-    ``place_id``, ``admin_name`` and ``distance_km`` (null only when there is no
-    place at all).  Each round's small result is cached; a lost executor
-    recomputes only what it lost from the lineage.
+    ``points`` has distinct ``latitude``, ``longitude`` and columns ``on``; a place counts only for
+    points with equal values of these (in the same hour, say).  ``places`` has ``lat``, ``lon``, ``on`` and
+    others; ties in distance go to the lowest ``order``, and rows that lack one of these don't count.  Returns the points with
+    all columns of their place but the position, and ``distance_km``.  Without any place these are null; points
+    whose ``on`` values no place has are left out.
+
+    Each round is written to the checkpoint folder, so that later rounds see the same points.
     """
     ncols = int(math.ceil(360.0 / cell_deg))
+    on = list(on)
     pi, pj = _cells(F.col("lat"), F.col("lon"), cell_deg, ncols)
-    pl = places.dropna(subset=["lat", "lon", "place_id"]).select(
-        "place_id", "lat", "lon", "admin_name", pi.alias("cell_i"), pj.alias("cell_j"))
+    values = [*order, *(c for c in places.columns if c not in {"lat", "lon", *on, *order})]
+    pl = places.dropna(subset=["lat", "lon", *on, *order]).select(*on, *values, "lat", "lon", pi.alias("cell_i"), pj.alias("cell_j"))
     ci, cj = _cells(F.col("latitude"), F.col("longitude"), cell_deg, ncols)
-    pending = (points.select("latitude", "longitude").dropna()
-               .withColumns({"_ci": ci, "_cj": cj}))
+    pending = points.select("latitude", "longitude", *on).dropna().withColumns({"_ci": ci, "_cj": cj})
+    # a point without any place would be searched for around the whole globe
+    pending = pending.join(pl.select(*on).distinct(), on, "left_semi") if on else pending
+    point = ["latitude", "longitude", *on]
     done = []
     k = 1
     max_k = int(math.ceil(180.0 / cell_deg)) + 1
@@ -70,37 +79,25 @@ def nearest_place(points: DataFrame, places: DataFrame, cell_deg: float = 1.0) -
             cell_j = F.pmod(F.col("_cj") + F.col("_dj"), F.lit(ncols))
         window = (pending.withColumn("_di", F.explode(F.sequence(F.lit(-k), F.lit(k))))
                   .withColumn("_dj", dj)
-                  .select("latitude", "longitude", (F.col("_ci") + F.col("_di")).alias("cell_i"),
-                          cell_j.alias("cell_j")))
-        pairs = window.join(pl, ["cell_i", "cell_j"])
+                  .select(*point, (F.col("_ci") + F.col("_di")).alias("cell_i"), cell_j.alias("cell_j")))
+        pairs = window.join(pl, ["cell_i", "cell_j", *on])
         best = (pairs.withColumn("_d", haversine_km("latitude", "longitude", "lat", "lon"))
-                .groupBy("latitude", "longitude")
-                .agg(F.min(F.struct("_d", "place_id", "admin_name")).alias("_best")))
-        evaluated = (pending.join(best, ["latitude", "longitude"], "left")
-                     .withColumn("_ok", F.coalesce(F.col("_best._d") < _guarantee_km(k, cell_deg, ncols),
-                                                   F.lit(False))))
+                .groupBy(*point).agg(F.min(F.struct("_d", *values)).alias("_best")))
         final = k >= max_k or 2 * k + 1 >= ncols and k * cell_deg >= 180
-        if final:
-            evaluated = evaluated.withColumn("_ok", F.lit(True))
-        # One small job per round: it materialises the round and counts what is left.
-        evaluated = evaluated.cache()
+        sure = F.lit(final) | F.coalesce(F.col("_best._d") < _guarantee_km(k, cell_deg, ncols), F.lit(False))
+        evaluated = reliable_checkpoint(pending.join(best, point, "left").withColumn("_ok", sure))
         done.append(evaluated.filter("_ok"))
-        pending = evaluated.filter(~F.col("_ok")).select("latitude", "longitude", "_ci", "_cj")
-        if final or pending.count() == 0:
+        pending = evaluated.filter(~F.col("_ok")).select(*point, "_ci", "_cj")
+        if final or pending.isEmpty():
             break
         k = 2 * k + 1
-    result = done[0]
-    for d in done[1:]:
-        result = result.unionByName(d)
-    return result.select("latitude", "longitude", F.col("_best.place_id").alias("place_id"),
-                         F.col("_best.admin_name").alias("admin_name"),
-                         F.col("_best._d").alias("distance_km"))
+    return reduce(DataFrame.unionByName, done).select(*point, *(F.col(f"_best.{v}").alias(v) for v in values), F.col("_best._d").alias("distance_km"))
 
 
 def geocode_points(points: DataFrame, places: DataFrame, region_aliases: DataFrame,
                    cell_deg: float = 1.0) -> DataFrame:
     """Nearest place of each distinct point and the current region of its historical name."""
-    near = nearest_place(points, places, cell_deg)
+    near = nearest_place(points, places.select("place_id", "lat", "lon", "admin_name"), cell_deg)
     aliases = region_aliases.select(
         F.col("admin_name").alias("_alias"), "region_name").dropDuplicates(["_alias"])
     out = near.join(aliases, near["admin_name"] == aliases["_alias"], "left")

@@ -1,10 +1,9 @@
 """Delay indicators: the one aggregate every report slices differently.
 
 For a group of trips: mean and exact median of the arrival delay, the share of
-trips late by at least n minutes for each threshold, and the trip count.  The
-additive indicators combine map-side before the shuffle; the exact median is
-found by a distributed rank search, so no group, however hot, is gathered
-into one task.
+trips late by at least n minutes for each threshold, and the trip count.  Trips
+are read once: delays are counted per group and value, combined map-side, and all
+indicators follow from these counts.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from punctum import presets
 from punctum.functions import bin_index, bin_labels
-from punctum.operators.quantiles import exact_quantiles
+from punctum.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts
 
 
 def indicator_columns(value: str = "arr_delay", rates: Sequence[int] = presets.LATE_THRESHOLDS,
@@ -34,24 +33,15 @@ def indicator_columns(value: str = "arr_delay", rates: Sequence[int] = presets.L
 
 def with_median(stats: DataFrame, trips: DataFrame, by: Sequence[str], value: str = "arr_delay",
                 name: str = "median_delay") -> DataFrame:
-    """Add the exact median of ``value`` per group to per-group ``stats``.
+    """Add the exact median of ``value`` per group to per-group ``stats``; groups are matched null-safely."""
+    return _joined(stats, exact_quantiles(trips, by, value, {name: 0.5}), by, name)
 
-    The median comes from the distributed rank search of
-    ``punctum.operators.quantiles``; both sides hold one row per group, and
-    groups are matched null-safely.
-    """
-    if not by:
-        one = F.lit(1)
-        out = with_median(stats.withColumn("_all", one), trips.withColumn("_all", one), ["_all"],
-                          value, name)
-        return out.drop("_all")
-    med = exact_quantiles(trips, by, value, {name: 0.5})
-    cond = None
+
+def _joined(stats: DataFrame, median: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    cond = F.lit(True)
     for k in by:
-        c = stats[k].eqNullSafe(med[k])
-        cond = c if cond is None else cond & c
-    joined = stats.join(med, cond, "left")
-    return joined.select(*[stats[c] for c in stats.columns], med[name])
+        cond = cond & stats[k].eqNullSafe(median[k])
+    return stats.join(median, cond, "left").select(*[stats[c] for c in stats.columns], median[name])
 
 
 def delay_kpis(trips: DataFrame, by: Sequence[str], rates: Sequence[int] = presets.LATE_THRESHOLDS,
@@ -62,13 +52,16 @@ def delay_kpis(trips: DataFrame, by: Sequence[str], rates: Sequence[int] = prese
     Columns: the keys, mean_delay, median_delay, rate_n..., trips (as asked).
     """
     df = trips.dropna(subset=list(by)) if drop_null_keys and by else trips
-    stats = df.groupBy(*by).agg(*indicator_columns(value, rates, mean))
     if not median:
-        return stats
-    out = with_median(stats, df, by, value)
-    order = [*by] + (["mean_delay"] if mean else []) + ["median_delay"] + [
-        f"rate_{n}" for n in rates] + ["trips"]
-    return out.select(*order)
+        return df.groupBy(*by).agg(*indicator_columns(value, rates, mean))
+    counts = value_counts(df, by, value)
+    v, w = F.col("_v"), F.col("_w")
+    total = F.sum(w)
+    late = [(F.coalesce(F.sum(F.when(v >= F.lit(float(n)), w)), F.lit(0)) / total).alias(f"rate_{n}") for n in rates]
+    average = [F.try_divide(F.sum(v * w), F.sum(F.when(v.isNotNull(), w))).alias("mean_delay")] if mean else []
+    stats = counts.groupBy(*by).agg(*average, *late, total.alias("trips"))
+    out = _joined(stats, quantiles_of_counts(counts, by, {"median_delay": 0.5}), by, "median_delay")
+    return out.select(*by, *(["mean_delay"] if mean else []), "median_delay", *[f"rate_{n}" for n in rates], "trips")
 
 
 def min_support(stats: DataFrame, n: int, count_col: str = "trips") -> DataFrame:

@@ -12,7 +12,7 @@ from punctum import presets
 from punctum.config import new_work_dir, reliable_checkpoint
 from punctum.functions import bin_index
 from punctum.operators.stats import (
-    correlation_matrix, correlation_pairs, describe, gaussian_density, numeric, ordinal_codes,
+    correlation_matrix, describe, gaussian_density, numeric, ordinal_codes,
     rank_against,
 )
 from punctum.plans import inputs
@@ -56,20 +56,18 @@ def text_columns(df: DataFrame) -> list[str]:
 def encode_features(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The codes table of every text, date and time column, and ``df`` with those columns coded.
 
-    Each column is joined to its own dictionary; the planner broadcasts the small ones.
+    All columns are looked up together, a row for each value, and the codes come back by row.
     """
     cols = text_columns(df)
-    as_text = df.select(*[_as_text(df, c).alias(c) for c in cols])
-    codes = reliable_checkpoint(ordinal_codes(as_text, cols))
-    out = df.select(*[(_as_text(df, c).alias(c) if c in cols else F.col(c)) for c in df.columns])
-    for i, c in enumerate(cols):
-        d = (codes.filter((F.col("column_name") == c) & F.col("value").isNotNull())
-             .select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_code{i}")))
-        out = out.join(d, F.col(c) == F.col(f"_v{i}"), "left")
-    index = {c: i for i, c in enumerate(cols)}
-    return codes, out.select(*[
-        (F.when(F.col(c).isNull(), F.lit(-1)).otherwise(F.col(f"_code{index[c]}")).alias(c)
-         if c in index else F.col(c)) for c in df.columns])
+    rows = reliable_checkpoint(df.select([_as_text(df, c).alias(c) if c in cols else F.col(c) for c in df.columns])
+                               .withColumn("_row", F.monotonically_increasing_id()))
+    codes = reliable_checkpoint(ordinal_codes(rows, cols))
+    values = rows.select("_row", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("v")).select("_row", "v.*")
+    found = values.join(codes, ["column_name", "value"]).groupBy("_row").agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(f"_{c}") for c in cols])
+    out = rows.join(found, "_row", "left")
+    return codes, out.select(*[F.coalesce(f"_{c}", F.lit(-1)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def encode_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +121,8 @@ def binned_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     feats["sndp_mean"] = F.coalesce("sndp_mean", F.lit(0.0))
     table = trips.select(*[v.alias(k) for k, v in feats.items()], "arr_delay",
                          F.col("late_15").cast("int").cast("double").alias("late_15"))
-    pairs = [(f, t) for f in feats for t in ("arr_delay", "late_15")]
-    out = correlation_pairs(table, pairs)
+    corr = correlation_matrix(reliable_checkpoint(table), table.columns)
+    out = corr.where(F.col("a").isin(*feats) & F.col("b").isin("arr_delay", "late_15"))
     return out.select(F.col("a").alias("feature"), F.col("b").alias("target"), "corr")
 
 

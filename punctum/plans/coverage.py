@@ -57,21 +57,22 @@ def missing_stations(stations: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def stations_with_several_codes(stations: DataFrame) -> DataFrame:
-    """Names and trigrams of the stations that are listed with more than one code."""
-    return stations.groupBy("name", "trigram").agg(F.collect_set("station_code").alias("station_codes")) \
+    """Names and trigrams of the stations that are listed with more than one code; nameless rows are no station."""
+    return stations.dropna(subset=["name"]).groupBy("name", "trigram").agg(F.collect_set("station_code").alias("station_codes")) \
         .where(F.size("station_codes") > 1)
 
 
 def complete_stations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The station dimension with a row for every endpoint of a trip, written as Parquet and read back.
 
-    Logs how many stations have several codes, and fails if a segment still holds several values.
+    Logs the stations that have several codes, and fails if a segment still holds several values.
     """
     path = out_path or new_work_dir(spark, "complete_stations")
     stations = inputs.stations(spark, data_dir)
     write_table(stations.unionByName(missing_stations(stations, inputs.stops(spark, data_dir)), allowMissingColumns=True), path)
     table = spark.read.parquet(path)
-    log.info("stations with several codes: %d", stations_with_several_codes(table).count())
+    for station in stations_with_several_codes(table).orderBy("name", "trigram").toLocalIterator():
+        log.info("station with several codes: %s: %s", station["name"], ", ".join(sorted(station["station_codes"])))
     if not table.where(F.col("segment").contains(";")).isEmpty():
         raise ValueError("a station segment holds several values")
     return table

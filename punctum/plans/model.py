@@ -13,7 +13,7 @@ from punctum.config import new_work_dir, reliable_checkpoint
 from punctum.plans import inputs
 
 # Text features known before departure: service, route ends and the timetable class.
-CATEGORICAL = ["service_family", "operator_name", "dep_service", "arr_service", "duration_class",
+CATEGORICAL = ["timing_points", "service_family", "operator_name", "dep_service", "arr_service", "duration_class",
                "origin_region", "dest_region", "origin_segment", "dest_segment"]
 # Numeric features known before departure, including the day's weather forecast.
 NUMERIC = ["scheduled_duration", "distance_m", "month", "weekday", "iso_week", "sched_hour",
@@ -32,6 +32,14 @@ def model_frame(trips: DataFrame) -> DataFrame:
     return out.withColumns(cols)
 
 
+def with_timetable(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``timing_points``, the number of points at which the trip's timetable has a time."""
+    run = ["service_family", "year", "trip_id", "service_date"]
+    points = stops.where("scheduled_at IS NOT NULL").withColumnRenamed("file_year", "year") \
+        .groupBy(*run).agg(F.count_distinct("stop_rank").cast("string").alias("timing_points"))
+    return trips.join(points, run, "left")
+
+
 def delay_pipeline() -> Pipeline:
     idx = [f"{c}_idx" for c in CATEGORICAL]
     hot = [f"{c}_vec" for c in CATEGORICAL]
@@ -60,7 +68,7 @@ def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
 def delay_model(spark: SparkSession, data_dir: str, holdout_year: int = 2024,
                 model_path: str | None = None) -> DataFrame:
     """Fit on earlier years, save the model, and score every trip of the held-out year."""
-    trips = reliable_checkpoint(inputs.weathered_trips(spark, data_dir))
+    trips = reliable_checkpoint(with_timetable(inputs.weathered_trips(spark, data_dir), inputs.stops(spark, data_dir)))
     model = fit_delay_model(trips, holdout_year)
     model.write().overwrite().save(model_path or new_work_dir(spark, "delay_model"))
     return score(model, trips.filter(F.col("year") == holdout_year))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctum import presets
+from punctum.config import reliable_checkpoint
 from punctum.functions import minutes_between, route_label
 from punctum.operators.calendar import week_calendar
 from punctum.operators.kpis import (
@@ -91,7 +92,7 @@ def delays_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 def delays_by_distance(spark: SparkSession, data_dir: str, bins: int = 10,
                        support: int = 5000) -> DataFrame:
     """Indicators over equal-width distance bins, closed right, keeping well-supported bins."""
-    trips = inputs.enriched_trips(spark, data_dir).select("distance_m", "arr_delay").persist()
+    trips = reliable_checkpoint(inputs.enriched_trips(spark, data_dir).select("distance_m", "arr_delay"))
     binned = equal_width_bins(trips, "distance_m", bins)
     stats = delay_kpis(binned, ["bin", "lower", "upper"])
     out = stats.withColumn("label", F.format_string(

@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctum.config import new_work_dir
+from punctum.config import new_work_dir, reliable_checkpoint
 from punctum.functions import minutes_between
-from punctum.operators.kpis import with_median
+from punctum.operators.kpis import delay_kpis, with_median
 from punctum.plans import inputs
+from punctum.plans.reference_sql import STATIONS_SQL
 from punctum.sources import read_clean, write_partitioned
 
 log = logging.getLogger("punctum.stops")
@@ -83,6 +84,37 @@ def stop_delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         "point_code", "hour", "stops", "mean_delay", "median_delay", "rate_5", "gains", "mean_gain")
 
 
+def delays_by_served_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays at all points of a region, passed ones too, and how many trips serve or pass it and end there.
+
+    Trips are counted by grouping each region's stops by trip first, so a busy region is spread over tasks.
+    """
+    regions = inputs.stations(spark, data_dir).dropna(subset=["region"]) \
+        .groupBy(F.col("station_code").alias("point_code")).agg(F.min("region").alias("region"))
+    timed = inputs.stops(spark, data_dir).dropna(subset=["point_code", "scheduled_at", "observed_at"]).dropDuplicates(["line_no"])
+    stops = reliable_checkpoint(timed.join(regions, "point_code").select(
+        "region", *TRIP_RUN, F.coalesce(F.col("point_code") == F.col("dest_code"), F.lit(False)).alias("ends"),
+        minutes_between("scheduled_at", "observed_at").alias("delay")))
+    trips = stops.groupBy("region", *TRIP_RUN).agg(F.bool_or("ends").alias("ends")) \
+        .groupBy("region").agg(F.count(F.lit(1)).alias("trips"), F.count_if("ends").alias("ending_trips"))
+    delays = delay_kpis(stops, ["region"], (5, 15), value="delay").withColumnRenamed("trips", "stops")
+    return delays.join(trips, "region").select("region", "stops", "trips", "ending_trips", "mean_delay", "median_delay", "rate_5", "rate_15")
+
+
+DELAYS_BY_SERVED_REGION_SQL = f"""
+WITH stations AS ({STATIONS_SQL}),
+regions AS (SELECT station_code AS point_code, min(region) AS region FROM stations WHERE region IS NOT NULL GROUP BY ALL),
+once AS (
+  SELECT DISTINCT ON (line_no) region, trip_id, service_date, file_year, point_code = dest_code AS ends,
+    date_diff('microsecond', scheduled_at, observed_at) / 6e7 AS delay
+  FROM stop_events JOIN regions USING (point_code) WHERE scheduled_at IS NOT NULL AND observed_at IS NOT NULL)
+SELECT region, count(*) AS stops, count(DISTINCT (trip_id, service_date, file_year)) AS trips,
+  count(DISTINCT CASE WHEN ends THEN (trip_id, service_date, file_year) END) AS ending_trips,
+  avg(delay) AS mean_delay, median(delay) AS median_delay, avg((delay >= 5)::INT) AS rate_5, avg((delay >= 15)::INT) AS rate_15
+FROM once GROUP BY ALL
+"""
+
+
 STOP_DELAYS_BY_HOUR_SQL = """
 WITH once AS (
   SELECT * FROM stop_events

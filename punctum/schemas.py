@@ -40,6 +40,11 @@ WEATHER_OBS = _struct(
     ("sndp_in", D), ("visib_mi", D), ("frshtt", S),
 )
 
+WEATHER_HOURLY = _struct(
+    ("station_id", S), ("observed_at", TS), ("latitude", D), ("longitude", D), ("temp_f", D),
+    ("gust_kn", D), ("prcp_in", D), ("visib_mi", D),
+)
+
 HOLIDAYS = _struct(("holiday_date", DT), ("holiday_year", I), ("area", S), ("holiday_name", S))
 
 REGULARITY = _struct(
@@ -62,6 +67,7 @@ TABLES = {
     "places": PLACES,
     "region_aliases": REGION_ALIASES,
     "weather_obs": WEATHER_OBS,
+    "weather_hourly": WEATHER_HOURLY,
     "holidays": HOLIDAYS,
     "regularity": REGULARITY,
     "axis_rules": AXIS_RULES,
