@@ -1,7 +1,7 @@
 """Readers and writers: declared-schema table scans, partitioned Parquet, CSV."""
 
 from punctum.sources.raw import (
-    read_departments_csv, read_holidays_csv, read_regularity_csv, read_stations_csv,
+    delivered_files, read_departments_csv, read_holidays_csv, read_regularity_csv, read_stations_csv,
     read_stop_events_csv, read_weather_csv,
 )
 from punctum.sources.tables import SchemaMismatch, read_table, validate_schema
@@ -10,6 +10,7 @@ from punctum.sources.files import (
 )
 
 __all__ = [
+    "delivered_files",
     "read_departments_csv", "read_holidays_csv", "read_regularity_csv", "read_stations_csv",
     "read_stop_events_csv", "read_weather_csv",
     "SchemaMismatch", "read_table", "validate_schema", "read_clean", "read_if_present", "read_trips_csv",
