@@ -30,7 +30,8 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, each line that many sources share left in one of them; ``n_chars`` follows the text."""
-    return boilerplate.remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = boilerplate.remove_shared_lines(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ indicators follow from these counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +46,11 @@ def _joined(stats: DataFrame, median: DataFrame, by: Sequence[str], name: str) -
 
 def delay_kpis(trips: DataFrame, by: Sequence[str], rates: Sequence[int] = presets.LATE_THRESHOLDS,
                mean: bool = True, median: bool = True, value: str = "arr_delay",
-               drop_null_keys: bool = True) -> DataFrame:
+               drop_null_keys: bool = True, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Indicators per group of ``by``; groups with a null key are dropped by default.
 
-    Columns: the keys, mean_delay, median_delay, rate_n..., trips (as asked).
+    Columns: the keys, mean_delay, median_delay, rate_n..., trips (as asked).  ``narrow`` picks groups by their
+    other indicators, so that medians are looked up for these alone.
     """
     df = trips.dropna(subset=list(by)) if drop_null_keys and by else trips
     if not median:
@@ -60,6 +61,9 @@ def delay_kpis(trips: DataFrame, by: Sequence[str], rates: Sequence[int] = prese
     late = [(F.coalesce(F.sum(F.when(v >= F.lit(float(n)), w)), F.lit(0)) / total).alias(f"rate_{n}") for n in rates]
     average = [F.try_divide(F.sum(v * w), F.sum(F.when(v.isNotNull(), w))).alias("mean_delay")] if mean else []
     stats = counts.groupBy(*by).agg(*average, *late, total.alias("trips"))
+    if narrow:
+        stats = narrow(stats)
+        counts = counts.join(stats.select(*by), list(by), "left_semi")
     out = _joined(stats, quantiles_of_counts(counts, by, {"median_delay": 0.5}), by, "median_delay")
     return out.select(*by, *(["mean_delay"] if mean else []), "median_delay", *[f"rate_{n}" for n in rates], "trips")
 

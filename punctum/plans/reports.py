@@ -145,25 +145,25 @@ def worst_train_numbers(spark: SparkSession, data_dir: str, support: int = 10,
                       *[f"rate_{n}" for n in FULL], "trips")
 
 
-def _routes(spark, data_dir, origin_prefix):
+def _top_routes(spark, data_dir, origin_prefix, support, k, order):
     trips = inputs.enriched_trips(spark, data_dir)
     if origin_prefix is not None:
         trips = trips.filter(F.col("origin_name").startswith(origin_prefix))
     trips = trips.withColumn("route", route_label("origin_name", "dest_name"))
-    return delay_kpis(trips, ["route"])
+    best = delay_kpis(trips, ["route"], narrow=lambda stats: top_k(min_support(stats, support), k, order))
+    return best.orderBy(*order)
 
 
 def worst_routes(spark: SparkSession, data_dir: str, support: int = 100,
                  origin_prefix: str | None = None, k: int = 10) -> DataFrame:
     """Routes run more than ``support`` times with the highest one-hour late rate."""
-    stats = min_support(_routes(spark, data_dir, origin_prefix), support)
-    return top_k(stats, k, [F.desc("rate_60"), F.desc("trips"), F.asc("route")])
+    return _top_routes(spark, data_dir, origin_prefix, support, k, [F.desc("rate_60"), F.desc("trips"), F.asc("route")])
 
 
 def busiest_routes(spark: SparkSession, data_dir: str, origin_prefix: str | None = None,
                    k: int = 10) -> DataFrame:
     """The ``k`` routes with the most trips, with their indicators."""
-    return top_k(_routes(spark, data_dir, origin_prefix), k, [F.desc("trips"), F.asc("route")])
+    return _top_routes(spark, data_dir, origin_prefix, 0, k, [F.desc("trips"), F.asc("route")])
 
 
 def runs_distribution(spark: SparkSession, data_dir: str, width: int = 10,

@@ -135,3 +135,36 @@ def test_official_comparison_accounts_for_every_rated_trip(spark, sf001):
     both = cmp.dropna(subset=["computed_punctuality", "published_punctuality"])
     assert ((both["punctuality_gap"] - (both["computed_punctuality"] - both["published_punctuality"])).abs()
             < 1e-12).all()
+
+
+def expected_correlations(table):
+    return table.astype(float).corr()
+
+
+def test_correlation_jobs_match_pandas(spark, sf0001):
+    weathered = inputs.weathered_trips(spark, sf0001).toPandas()
+    found = analysis.weather_correlations(spark, sf0001).toPandas()
+    columns = ["dep_delay", "arr_delay", *analysis.LATE_FLAGS, *analysis.WEATHER_NUMERIC, *analysis.WEATHER_FLAGS]
+    matrix = expected_correlations(weathered[columns])
+    assert len(found) == len(columns) ** 2
+    assert np.allclose(found["corr"].astype(float), [matrix.loc[a, b] for a, b in zip(found.a, found.b)], equal_nan=True)
+    ranked = found.dropna(subset=["rank"]).sort_values("rank")
+    assert (ranked.b == "late_15").all() and len(ranked) == 10 and ranked["corr"].dropna().is_monotonic_decreasing
+
+    binned = analysis.binned_weather_correlations(spark, sf0001).toPandas()
+    snow = weathered["sndp_mean"].astype(float).fillna(0)
+    value = binned[(binned.feature == "sndp_mean") & (binned.target == "arr_delay")]["corr"].iloc[0]
+    assert len(binned) == 14 and np.isclose(value, snow.corr(weathered["arr_delay"].astype(float)))
+
+
+def test_feature_correlations_match_pandas(spark, sf0001):
+    trips = inputs.enriched_trips(spark, sf0001).drop("delay_class").toPandas()
+    found = analysis.feature_correlations(spark, sf0001).toPandas()
+    assert len(found) == trips.shape[1] ** 2
+    value = {(r.a, r.b): r.corr for r in found.itertuples()}
+    late = trips["late_15"].astype(float)
+    for name in ("origin_region", "service_date", "train_number"):
+        texts = trips[name].astype(str).where(trips[name].notna())
+        codes = texts.map({v: i for i, v in enumerate(sorted(texts.dropna().unique(), key=lambda x: x.encode()))}).fillna(-1)
+        assert np.isclose(value[name, "late_15"], codes.corr(late)), name
+    assert not found[(found.a == "arr_observed")]["known_before_departure"].any()
