@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import shutil
 
 import pytest
 
@@ -11,6 +12,7 @@ from punctum.operators.calendar import week_calendar
 from punctum.operators.enrich import classify_axis, enrich_trips
 from punctum.operators.stations import build_stations
 from punctum.operators.weather import build_weather, clean_observations
+from punctum.plans.weather_reports import geocode_weather_points
 from punctum.schemas import AXIS_RULES, DEPARTMENTS, HOLIDAYS, PLACES, REGION_ALIASES, STATIONS_RAW, WEATHER_OBS
 
 
@@ -124,3 +126,15 @@ def test_knots_to_kmh(spark, unit, value, expected):
     places = spark.createDataFrame([(1, 45.0, 5.0, "N")], PLACES)
     aliases = spark.createDataFrame([("N", "North")], REGION_ALIASES)
     assert math.isclose(build_weather(obs, places, aliases).first()["gust_max"], expected)
+
+
+def test_replaced_input_files_give_new_results(spark, sf0001, tmp_path):
+    points = spark.read.parquet(f"{sf0001}/weather_obs.parquet").select("latitude", "longitude").distinct().limit(6).collect()
+    folder = str(tmp_path)
+    for name in ("places", "region_aliases"):
+        shutil.copy(f"{sf0001}/{name}.parquet", folder)
+    for n in (6, 2):
+        rows = spark.createDataFrame([tuple(p) for p in points[:n]], "latitude double, longitude double")
+        template = spark.read.parquet(f"{sf0001}/weather_obs.parquet").drop("latitude", "longitude").limit(1)
+        rows.crossJoin(template).write.mode("overwrite").parquet(f"{folder}/weather_obs.parquet")
+        assert geocode_weather_points(spark, folder).count() == n
