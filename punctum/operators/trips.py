@@ -72,16 +72,17 @@ def _pick(role: str, order: Sequence[Column], values: Sequence[str]) -> Column:
 
 
 def assemble_trips(tagged: DataFrame, dep_values: Sequence[str], arr_values: Sequence[str],
-                   order: Sequence[Column] | None = None) -> DataFrame:
+                   order: Sequence[Column] | None = None, more: Sequence[Column] = ()) -> DataFrame:
     """One row per trip key having both endpoints, values taken from the first row of each role.
 
     ``order`` ranks rows within a trip and role (default: ``line_no``).  The
-    result has the trip key (with ``year``) and structs ``dep`` and ``arr``.
+    result has the trip key (with ``year``), structs ``dep`` and ``arr``, and the
+    aggregates ``more`` over the trip's endpoint rows.
     """
     order = list(order) if order is not None else [F.col("line_no")]
     trips = (tagged.groupBy(*STOP_KEY)
              .agg(_pick(DEPARTURE, order, dep_values).alias("dep"),
-                  _pick(ARRIVAL, order, arr_values).alias("arr"))
+                  _pick(ARRIVAL, order, arr_values).alias("arr"), *more)
              .filter(F.col("dep").isNotNull() & F.col("arr").isNotNull()))
     return trips.withColumnRenamed("file_year", "year")
 

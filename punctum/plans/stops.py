@@ -155,6 +155,19 @@ def clean_stops(stops: DataFrame) -> DataFrame:
     })
 
 
+CLEAN_STOPS_SQL = """
+WITH once AS (
+  SELECT *, file_year AS year, coalesce(observed_at, estimated_at) AS passed_at FROM stop_events
+  WHERE stop_rank IS NOT NULL AND point_code IS NOT NULL AND scheduled_at IS NOT NULL
+    AND coalesce(observed_at, estimated_at) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY service_family, file_year, trip_id, service_date, stop_rank ORDER BY line_no) = 1)
+SELECT service_family, year, trip_id, service_date, stop_rank, point_code, event_type, scheduled_at, passed_at,
+  observed_at IS NULL AS is_estimated, date_diff('microsecond', scheduled_at, passed_at) / 6e7 AS delay,
+  lead(stop_rank) OVER (PARTITION BY service_family, year, trip_id, service_date ORDER BY stop_rank) IS NULL AS is_last
+FROM once
+"""
+
+
 def ingest_stops(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write the clean stops, replacing only the years and service families that have rows; return the table."""
     path = table_path or new_work_dir(spark, "stops")
