@@ -59,5 +59,6 @@ def build_session(app_name: str = "punctum", master: str | None = None) -> Spark
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")  # long streams checkpoint every batch
             .config("spark.ui.enabled", "false")
             .getOrCreate())
