@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctum.functions.columns import EARTH_RADIUS_KM
+from punctum.operators import geocode
 from punctum.operators.geocode import nearest_place
 from punctum.operators.quantiles import exact_quantiles
 from punctum.operators.stats import (
@@ -42,6 +43,32 @@ def test_nearest_place_equals_brute_force(spark, cell):
         assert got[(lat, lon)] == best[0], (lat, lon)
 
 
+def test_distances_to_hourly_places_are_measured_once_for_all_hours(spark, monkeypatch):
+    rng = random.Random(11)
+    stations = [(i, rng.uniform(42, 50), rng.uniform(-4, 8)) for i in range(40)]
+    # most stations are silent in most hours, so that the nearest one to report is often far down the list
+    places = [(i, lat, lon, h) for i, lat, lon in stations for h in range(60) if rng.random() < 0.08]
+    places += [(i + 100, lat, lon, h) for i, lat, lon, h in places[:50]]  # ties in distance
+    points = [(45.0, 1.0, h) for h in range(61)] + [(47.5, 6.0, h) for h in range(61)]
+    measured = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(*position):
+        measured.add(1)
+        return haversine(*position)
+
+    monkeypatch.setattr(geocode, "haversine_km", counted)
+    found = nearest_place(spark.createDataFrame(points, "latitude double, longitude double, hour int"),
+                          spark.createDataFrame(places, "place_id int, lat double, lon double, hour int"), 4.0, ["hour"]).collect()
+    assert measured.value <= 2 * 2 * len(stations)  # 2 positions; a plan may compute a column twice
+    want = {}
+    for lat, lon, h in points:
+        heard = [(haversine(lat, lon, p[1], p[2]), p[0]) for p in places if p[3] == h]
+        if heard:
+            want[lat, lon, h] = min(heard)[1]
+    assert {(r["latitude"], r["longitude"], r["hour"]): r["place_id"] for r in found} == want and len(found) == len(want)
+
+
 def test_ordinal_codes_rank_distinct_values(spark):
     rng = random.Random(3)
     words = ["b", "a", "B", "é", "a", None, "zz", "A"] + [f"w{rng.randint(0, 400)}" for _ in range(500)]
