@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
 from punctum.operators.enrich import attach_stations
-from punctum.plans import inputs, reports, weather_reports
+from punctum.plans import diagnostics, inputs, reports, weather_reports
 
 
 def plan_text(df) -> str:
@@ -34,6 +35,13 @@ def test_dimensions_are_broadcast_and_reports_stay_in_the_jvm(spark, sf0001):
         assert "Python" not in head and "ArrowEval" not in head and "InPandas" not in head
 
 
+def test_quality_checks_add_up_stops_without_sorting_them(spark, sf0001):
+    steps = plan_text(diagnostics.quality_checks(spark, sf0001)).split("\n\n")
+    by_trip = [s for s in steps if "trip_id" in s and re.match(r"\s*\(\d+\) ", s)]
+    assert any("HashAggregate" in s for s in by_trip)
+    assert not [s for s in by_trip if re.match(r"\s*\(\d+\) (Sort|SortAggregate|Window)\b", s)]
+
+
 def test_replaced_dimension_files_are_read_again(spark, sf0001, tmp_path):
     trips = inputs.clean_trips(spark, sf0001).limit(50)
     path = str(tmp_path / "stations")
