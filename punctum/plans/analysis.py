@@ -53,18 +53,24 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]
 
 
-def encode_features(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def encode_features(df: DataFrame, few: int = 1000) -> tuple[DataFrame, DataFrame]:
     """The codes table of every text, date and time column, and ``df`` with those columns coded.
 
-    All columns are looked up together, a row for each value, and the codes come back by row.
+    All columns are looked up together, a row for each value, and the codes come back by row.  Columns of up to ``few``
+    distinct values, each of which fills many rows, are looked up in place, so that no task gathers a frequent value.
     """
     cols = text_columns(df)
     rows = reliable_checkpoint(df.select([_as_text(df, c).alias(c) if c in cols else F.col(c) for c in df.columns])
                                .withColumn("_row", F.monotonically_increasing_id()))
     codes = reliable_checkpoint(ordinal_codes(rows, cols))
+    known = codes.where("value IS NOT NULL")
+    many = [r["column_name"] for r in known.groupBy("column_name").count().where(F.col("count") > few).collect()]
     values = rows.select("_row", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("v")).select("_row", "v.*")
-    found = values.join(codes, ["column_name", "value"]).groupBy("_row").agg(
+    key, is_long = ["column_name", "value"], F.col("column_name").isin(many)
+    coded = values.where(is_long).join(known.where(is_long), key).union(values.where(~is_long).join(F.broadcast(known.where(~is_long)), key))
+    # codes move to their row before they are put side by side: a single one takes far less memory than a row of them
+    found = coded.select("_row", "column_name", "code").repartition("_row").groupBy("_row").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(f"_{c}") for c in cols])
     out = rows.join(found, "_row", "left")
     return codes, out.select(*[F.coalesce(f"_{c}", F.lit(-1)).alias(c) if c in cols else F.col(c) for c in df.columns])

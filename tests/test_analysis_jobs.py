@@ -98,6 +98,16 @@ def test_encoded_columns_carry_their_codes(spark, sf0001):
     assert min(r["dep_scheduled"] for r in out) == 0
 
 
+def test_frequent_values_are_coded_where_they_are(spark):
+    # made-up values: two that fill a column, and one that is on every row of its own
+    rows = [(None if i % 9 == 0 else "ab"[i % 2], f"t{i:04d}", i) for i in range(1500)]
+    codes, coded = analysis.encode_features(spark.createDataFrame(rows, "kind string, id string, n int"))
+    assert codes.where("value IS NOT NULL").count() == 1502
+    assert {tuple(r) for r in coded.collect()} == {(-1 if k is None else "ab".index(k), i, i) for i, (k, _, _) in enumerate(rows)}
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and "RepartitionByExpression [_row" in plan
+
+
 def test_delay_densities_job_matches_direct_sums(spark, sf0001):
     trips = inputs.clean_trips(spark, sf0001).select("arr_delay", "dep_delay", "duration_class").toPandas()
     got = analysis.delay_densities(spark, sf0001).toPandas()
