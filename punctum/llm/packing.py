@@ -9,6 +9,8 @@ documents and are packed again, as long as that saves sequences.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
@@ -24,57 +26,139 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from punctum.llm.tables import stored
-from punctum.llm.text import chunks, flat_bytes, gather, hash_spans, word_spans
+from punctum.llm.text import chunks, distinct, flat_bytes, gather, hash_spans, word_spans
 
 
 # ---- tokens ---------------------------------------------------------------------------------
 
-@lru_cache(maxsize=2)
-def _tokenizer(source: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(source)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
+#: How a tokenizer splits lower-case text into letters, single digits and other characters.
+_BY_CLASS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTER, _DIGIT, _OTHER, _BEYOND_ASCII = range(4)
+_CLASS = np.full(256, _OTHER, np.uint8)
+_CLASS[[*range(65, 91), *range(97, 123)]] = _LETTER
+_CLASS[48:58] = _DIGIT
+_CLASS[128:] = _BEYOND_ASCII
 
 
-def encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, one after the other, and how many each has.
+class WordEncoder:
+    """Encodes texts with a tokenizer that drops white space and encodes words alone.
 
-    For a tokenizer that drops white space and encodes words alone.  Each distinct word is
-    encoded once, many in one call, kept apart by a special token.
+    Each distinct word is cut where the tokenizer would cut it anyway, and only pieces not met before
+    are encoded.  Their ids are remembered for later texts; with more than ``limit`` of them, memory starts anew.
     """
-    starts, ends, first = word_spans(data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-    _, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    words = [whole[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-    special = sorted((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items())
-    mark, border = special[-1]
-    odd = [k for k, w in enumerate(words) if "<|" in w and any(t in w for _, t in special)]
-    apart = {k: np.array(tokenizer.encode(words[k], add_special_tokens=False).ids, np.uint32) for k in odd}
-    for k in odd:
-        words[k] = ""
-    parts = []
-    for k in range(0, len(words), 2000):
-        found = tokenizer.encode_batch_fast([border.join(words[k:k + 2000])], add_special_tokens=False)[0]
-        parts += [np.array(found.ids, np.uint32), np.array([mark], np.uint32)]
-    ids = np.concatenate(parts[:-1])
-    marks = np.concatenate([[-1], np.flatnonzero(ids == mark), [len(ids)]])
-    begin, count = marks[:-1] + 1, np.diff(marks) - 1
-    for k, own in apart.items():
-        begin[k], count[k] = len(ids), len(own)
-        ids = np.concatenate([ids, own])
-    per = count[which]
-    run = np.concatenate([[0], np.cumsum(per)])
-    return gather(ids, begin[which], per), run[first[1:]] - run[first[:-1]]
+
+    def __init__(self, source: str, limit: int = 1 << 21):
+        self.tokenizer, self.limit = Tokenizer.from_str(source), limit
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        special = sorted((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+        self.mark, self.border = special[-1]
+        self.special = re.compile(b"|".join(re.escape(t.encode()) for _, t in special))
+        file = json.loads(source)
+        normalizer, splitter = file.get("normalizer") or {}, file.get("pre_tokenizer") or {}
+        self.cuts = [x["type"] for x in normalizer.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] \
+            and splitter.get("pretokenizers", [{}])[0].get("pattern") == {"Regex": _BY_CLASS} \
+            and not any(t["normalized"] for t in file["added_tokens"])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begin, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has."""
+        starts, ends, first = word_spans(data, offsets)
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        where, which = distinct(hash_spans(data, starts, ends))
+        ids, count = self._encode_words(data, starts[where], ends[where])
+        begin, per = (np.cumsum(count) - count)[which], count[which]
+        run = np.concatenate([[0], np.cumsum(per)])
+        return gather(ids, begin, per), run[first[1:]] - run[first[:-1]]
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, one after the other, and how many each has."""
+        sizes = ends - starts + 1
+        flat = gather(np.append(data, np.uint8(32)), starts, sizes)  # each word and one more byte
+        stops = np.cumsum(sizes) - 1
+        flat[stops] = 32
+        words = stops - sizes + 1
+        whole = np.zeros(len(words), bool)  # words with a special token's string stay as they are
+        whole[[np.searchsorted(stops, m.start()) for m in self.special.finditer(flat.tobytes())]] = True
+        begins = np.zeros(len(flat), bool)
+        if self.cuts:
+            # characters beyond ASCII may join with their neighbours, which therefore stay with them
+            kind = _CLASS[flat]
+            left, right = kind[:-1], kind[1:]
+            begins[1:] = ((left != right) | (left == _DIGIT)) & (left != _BEYOND_ASCII) & (right != _BEYOND_ASCII)
+            begins[1:] &= (flat[:-1] != 39) | (right != _LETTER)  # an apostrophe may take an ending with it
+            begins[gather(np.arange(len(flat)), words[whole], sizes[whole])] = False
+            begins[stops] = False
+        begins[words] = True
+        at = np.flatnonzero(begins)
+        last = np.searchsorted(at, stops)
+        until = np.append(at[1:], len(flat))
+        until[last - 1] = stops
+        if self.cuts:
+            plain = np.maximum.reduceat(flat, at) < 128
+            plain[np.repeat(whole, np.diff(last, prepend=0))] = False
+            upper = np.repeat(plain, np.diff(at, append=len(flat))) & (flat >= 65) & (flat <= 90)
+            flat[upper] += 32
+        begin, count = self._look_up(flat, at, until)
+        run = np.concatenate([[0], np.cumsum(count)])
+        return gather(self.ids, begin, count), np.diff(run[last], prepend=0)
+
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of the pieces begin among those remembered, and how many each has."""
+        if len(self.hashes) > self.limit:
+            self._forget()
+        hashes, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        if new.any():
+            ids, begin, count = self._encode_pieces(data, starts[where[new]], ends[where[new]])
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.begin = np.insert(self.begin, at[new], begin + len(self.ids))
+            self.count = np.insert(self.count, at[new], count)
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.begin[at][which].astype(np.int64), self.count[at][which].astype(np.int64)
+
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, and where those of each piece begin and how many they are.
+
+        Many are encoded in one call, kept apart by a special token.
+        """
+        raw = data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        odd = [k for k, x in enumerate(pieces) if self.special.search(x)]
+        apart = {k: np.array(self.tokenizer.encode(pieces[k].decode(), add_special_tokens=False).ids, np.uint32) for k in odd}
+        for k in odd:
+            pieces[k] = b""
+        parts, border = [], self.border.encode()
+        for k in range(0, len(pieces), 2000):
+            found = self.tokenizer.encode_batch_fast([border.join(pieces[k:k + 2000]).decode()], add_special_tokens=False)[0]
+            parts += [np.array(found.ids, np.uint32), np.array([self.mark], np.uint32)]
+        ids = np.concatenate(parts[:-1])
+        marks = np.concatenate([[-1], np.flatnonzero(ids == self.mark), [len(ids)]])
+        begin, count = marks[:-1] + 1, np.diff(marks) - 1
+        for k, own in apart.items():
+            begin[k], count[k] = len(ids), len(own)
+            ids = np.concatenate([ids, own])
+        return ids, begin, count
+
+
+@lru_cache(maxsize=2)
+def _encoder(source: str) -> WordEncoder:
+    return WordEncoder(source)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], source: str, capacity: int, end_id: int, keep_ids: bool,
             schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    tokenizer = _tokenizer(source)
-    for batch in chunks(batches, "text", 32 << 20):
-        ids, count = encode_words(tokenizer, *flat_bytes(batch.column("text")))
+    encoder = _encoder(source)
+    for batch in chunks(batches, "text", 8 << 20):
+        ids, count = encoder.encode(*flat_bytes(batch.column("text")))
         ids = np.insert(ids, np.cumsum(count), end_id).astype("<u4")
         count += 1
         n = -(-count // capacity)

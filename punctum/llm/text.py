@@ -94,6 +94,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return _mixed(mixed + size.astype(np.uint64) * _MIX)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, and for every hash the number of the distinct one that it equals."""
+    which = np.asarray(pa.array(hashes).dictionary_encode().indices)
+    where = np.empty(int(which.max(initial=-1)) + 1, np.int64)
+    where[which] = np.arange(len(which))
+    return where, which
+
+
 def _mixed(value: np.ndarray) -> np.ndarray:
     """A reversible scrambling of 64-bit values."""
     value = value ^ (value >> np.uint64(32))

@@ -218,3 +218,23 @@ def test_cut_documents_match_the_library(spark):
     for i, text in enumerate(ODD):
         pieces = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         assert [x for r in pieces for x in r["ids"]] == library.encode(text or "", add_special_tokens=False).ids + [0]
+
+
+def test_words_are_encoded_as_by_the_library_and_only_once():
+    source = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library, encoder = Tokenizer.from_str(source), packing.WordEncoder(source, limit=1500)
+    random.seed(14)
+    # made-up mixtures: endings, digits, characters that join with their neighbours, special tokens
+    parts = ["a", "B", "ll", "S", "'", "'s", "'T", "'RE", "1", "23", "½", "É", "e\u0301", "J\u030c", "I\u0307", "=\u0338", "中",
+             "\u1112\u1161\u11ab", "\u00a0", "\u3000", " ", " ", "\x1c", "\x00", "!", "_", "<|", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", "😀"]
+    for _ in range(8):
+        texts = ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(700)]
+        ids, count = encoder.encode(*flat_bytes(pa.array(texts)))
+        ends = np.cumsum(count)
+        for text, a, b in zip(texts, ends - count, ends):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+    encoder = packing.WordEncoder(source)
+    encoder.encode(*flat_bytes(pa.array(["the river, the 2 boats."])))
+    encoder.tokenizer = None  # all that follows is known
+    ids, _ = encoder.encode(*flat_bytes(pa.array(["Boats, the River.", "THE 22,"])))
+    assert ids.tolist() == [x for t in ("Boats, the River.", "THE 22,") for x in library.encode(t, add_special_tokens=False).ids]
