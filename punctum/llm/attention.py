@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from punctum.llm.bpe import BytePairVocabulary, _vocabulary
 from punctum.llm.tables import stored
-from punctum.llm.text import chunks, flat_bytes, gather, hash_spans, word_spans
+from punctum.llm.text import chunks, flat_bytes, hash_spans, word_spans
 
 WINDOW, OVERLAP = 32, 8
 WIDTH, MIXTURE = 16, 32
@@ -191,18 +191,7 @@ def _first_model(windows: np.ndarray, size: int, starts: np.ndarray) -> Model:
 def _subwords(vocabulary: BytePairVocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
               hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, each after a blank, and how many each has."""
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    _, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-    sizes = (ends - starts)[where]
-    after = np.cumsum(sizes + 1)
-    spelt = np.full(after[-1], 32, np.uint8)
-    letters = np.ones(after[-1], bool)
-    letters[after - sizes - 1] = False
-    spelt[letters] = gather(data, starts[where], sizes)
-    ids, count = vocabulary.encode_pieces(spelt, after - sizes - 1, sizes + 1)
-    begin = np.cumsum(count) - count
-    return gather(ids, begin[which], count[which]).astype(np.int64), count[which]
+    return vocabulary.encode_words(data, starts, ends, hashes)
 
 
 def _stored_type(size: int) -> np.dtype:

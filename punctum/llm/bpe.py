@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from punctum.llm.tables import free_name
-from punctum.llm.text import chunks, flat_bytes, gather, hash_spans
+from punctum.llm.text import RememberedIds, chunks, distinct, flat_bytes, gather, hash_spans
 
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 4
 #: Endings that are split off after an apostrophe.
@@ -77,6 +77,7 @@ class BytePairVocabulary:
         self.number_sizes = np.array([len(x) for x in numbers], np.int64)
         self.number_starts = np.cumsum(self.number_sizes) - self.number_sizes
         self.number_bytes = np.frombuffer(b"".join(numbers), np.uint8)
+        self.words = RememberedIds(1 << 20)  # each after a blank
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or a value above all ranks."""
@@ -131,6 +132,26 @@ class BytePairVocabulary:
         order = np.argsort(piece, kind="stable")
         return symbols[order], np.bincount(piece, minlength=len(starts))
 
+    def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                     hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each after a blank, and how many each has.  Words met before are looked up."""
+        if not len(starts):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            sizes = (ends - starts)[where[new]]
+            after = np.cumsum(sizes + 1)
+            spelt = np.full(after[-1], 32, np.uint8)
+            letters = np.ones(after[-1], bool)
+            letters[after - sizes - 1] = False
+            spelt[letters] = gather(data, starts[where[new]], sizes)
+            ids, count = self.encode_pieces(spelt, after - sizes - 1, sizes + 1)
+            return ids, np.cumsum(count) - count, count
+
+        where, which = distinct(hashes)
+        begin, count = self.words.look_up(hashes[where], encode)
+        return gather(self.words.ids, begin[which], count[which]).astype(np.int64), count[which]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has.
 

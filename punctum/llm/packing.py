@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from punctum.llm.tables import stored
-from punctum.llm.text import chunks, distinct, flat_bytes, gather, hash_spans, word_spans
+from punctum.llm.text import RememberedIds, chunks, distinct, flat_bytes, gather, hash_spans, word_spans
 
 
 # ---- tokens ---------------------------------------------------------------------------------
@@ -48,7 +48,7 @@ class WordEncoder:
     """
 
     def __init__(self, source: str, limit: int = 1 << 21):
-        self.tokenizer, self.limit = Tokenizer.from_str(source), limit
+        self.tokenizer, self.known = Tokenizer.from_str(source), RememberedIds(limit)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         special = sorted((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
@@ -59,11 +59,6 @@ class WordEncoder:
         self.cuts = [x["type"] for x in normalizer.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] \
             and splitter.get("pretokenizers", [{}])[0].get("pattern") == {"Regex": _BY_CLASS} \
             and not any(t["normalized"] for t in file["added_tokens"])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-        self.begin, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""
@@ -104,26 +99,10 @@ class WordEncoder:
             plain[np.repeat(whole, np.diff(last, prepend=0))] = False
             upper = np.repeat(plain, np.diff(at, append=len(flat))) & (flat >= 65) & (flat <= 90)
             flat[upper] += 32
-        begin, count = self._look_up(flat, at, until)
+        begin, count = self.known.look_up(hash_spans(flat, at, until),
+                                          lambda new: self._encode_pieces(flat, at[new], until[new]))
         run = np.concatenate([[0], np.cumsum(count)])
-        return gather(self.ids, begin, count), np.diff(run[last], prepend=0)
-
-    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of the pieces begin among those remembered, and how many each has."""
-        if len(self.hashes) > self.limit:
-            self._forget()
-        hashes, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.append(self.hashes, np.uint64(0))[at] != hashes
-        new |= at == len(self.hashes)
-        if new.any():
-            ids, begin, count = self._encode_pieces(data, starts[where[new]], ends[where[new]])
-            self.hashes = np.insert(self.hashes, at[new], hashes[new])
-            self.begin = np.insert(self.begin, at[new], begin + len(self.ids))
-            self.count = np.insert(self.count, at[new], count)
-            self.ids = np.concatenate([self.ids, ids])
-            at = np.searchsorted(self.hashes, hashes)
-        return self.begin[at][which].astype(np.int64), self.count[at][which].astype(np.int64)
+        return gather(self.known.ids, begin, count).astype(np.uint32), np.diff(run[last], prepend=0)
 
     def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces, and where those of each piece begin and how many they are.

@@ -7,7 +7,7 @@ operations instead of loops over texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +102,42 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return where, which
 
 
+class RememberedIds:
+    """The token ids of pieces of text, kept from batch to batch, as words come again and again.
+
+    With more than ``limit`` pieces, memory starts anew.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begin, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def look_up(self, hashes: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+                ) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` those of each piece begin, and how many it has.
+
+        ``encode`` gets the places of pieces not met before, and returns ids, where those of each piece
+        begin among them, and how many each has.
+        """
+        if len(self.hashes) > self.limit:
+            self._forget()
+        hashes, where, which = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = (np.append(self.hashes, np.uint64(0))[at] != hashes) | (at == len(self.hashes))
+        if new.any():
+            ids, begin, count = encode(where[new])
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.begin = np.insert(self.begin, at[new], begin + len(self.ids))
+            self.count = np.insert(self.count, at[new], count)
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.begin[at][which].astype(np.int64), self.count[at][which].astype(np.int64)
+
+
 def _mixed(value: np.ndarray) -> np.ndarray:
     """A reversible scrambling of 64-bit values."""
     value = value ^ (value >> np.uint64(32))

@@ -235,6 +235,24 @@ def test_words_are_encoded_as_by_the_library_and_only_once():
             assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
     encoder = packing.WordEncoder(source)
     encoder.encode(*flat_bytes(pa.array(["the river, the 2 boats."])))
-    encoder.tokenizer = None  # all that follows is known
+    encoder.tokenizer = None  # all that follows is remembered
     ids, _ = encoder.encode(*flat_bytes(pa.array(["Boats, the River.", "THE 22,"])))
     assert ids.tolist() == [x for t in ("Boats, the River.", "THE 22,") for x in library.encode(t, add_special_tokens=False).ids]
+
+
+def test_subwords_of_words_met_before_are_remembered(vocabulary):
+    own = bpe.BytePairVocabulary(vocabulary)
+    library = Tokenizer.from_str(vocabulary)
+
+    def encode(text):
+        data, offsets = flat_bytes(pa.array([text]))
+        starts, ends, _ = word_spans(data, offsets)
+        ids, count = own.encode_words(data, starts, ends, hash_spans(data, starts, ends))
+        assert len(count) == len(text.split()) and count.sum() == len(ids)
+        return ids.tolist()
+
+    whole = lambda text: library.encode(" " + text, add_special_tokens=False).ids
+    assert encode("a riverbank and a rowing boat") == whole("a riverbank and a rowing boat")
+    assert encode("and another boat") == whole("and another boat")
+    own.encode_pieces = None  # all that follows is remembered
+    assert encode("another riverbank and boat") == whole("another riverbank and boat")
