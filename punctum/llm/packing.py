@@ -31,6 +31,8 @@ from punctum.llm.text import RememberedIds, chunks, distinct, flat_bytes, gather
 
 # ---- tokens ---------------------------------------------------------------------------------
 
+#: Bytes of text that are encoded together; arrays beside them take about 15 times as much memory.
+TEXT_AT_ONCE = 1 << 20
 #: How a tokenizer splits lower-case text into letters, single digits and other characters.
 _BY_CLASS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LETTER, _DIGIT, _OTHER, _BEYOND_ASCII = range(4)
@@ -136,7 +138,7 @@ def _encoder(source: str) -> WordEncoder:
 def _pieces(batches: Iterable[pa.RecordBatch], source: str, capacity: int, end_id: int, keep_ids: bool,
             schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(source)
-    for batch in chunks(batches, "text", 8 << 20):
+    for batch in chunks(batches, "text", TEXT_AT_ONCE):
         ids, count = encoder.encode(*flat_bytes(batch.column("text")))
         ids = np.insert(ids, np.cumsum(count), end_id).astype("<u4")
         count += 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -220,6 +221,18 @@ def test_cut_documents_match_the_library(spark):
         assert [x for r in pieces for x in r["ids"]] == library.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_encoding_needs_little_memory_whatever_the_batch():
+    source = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array(["the river has 2 boats " * 200] * 4000)], ["id", "text"])
+    fields = [("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    packing._encoder(source)
+    tracemalloc.start()
+    assert sum(found.num_rows for found in packing._pieces([batch], source, 2048, 0, False, pa.schema(fields))) == 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+
+
 def test_words_are_encoded_as_by_the_library_and_only_once():
     source = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     library, encoder = Tokenizer.from_str(source), packing.WordEncoder(source, limit=1500)
