@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctum.llm.bpe import BytePairVocabulary, _vocabulary
-from punctum.llm.tables import stored
+from punctum.llm.tables import stored, stored_meanwhile
 from punctum.llm.text import chunks, flat_bytes, hash_spans, word_spans
 
 WINDOW, OVERLAP = 32, 8
@@ -287,8 +287,14 @@ def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 32 <<
     starts = np.array([p.startswith(b" ") for p in bytes_of.pieces] + [True])
     sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
     trainers = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // share)
-    windows = stored(texts.select("text").mapInArrow(lambda b: _training_windows(b, sent.value), "ids binary")
-                     .repartition(trainers).withColumn("trainer", F.spark_partition_id()), "windows")
+    dealt = texts.select("text").mapInArrow(lambda b: _training_windows(b, sent.value), "ids binary") \
+        .repartition(trainers).withColumn("trainer", F.spark_partition_id())
+    with stored_meanwhile(dealt, "windows", "zstd") as windows:
+        return _trained(windows, size, starts, trainers, rounds, steps)
+
+
+def _trained(windows: DataFrame, size: int, starts: np.ndarray, trainers: int, rounds: int, steps: int) -> Model:
+    """The model after all rounds over the stored windows."""
     some = windows.select("ids").orderBy(F.xxhash64("ids")).limit(4096).collect()
     if not some:
         return Model(Weights.fresh(size), *_shares(np.zeros((size, MIXTURE)), starts))
@@ -437,7 +443,7 @@ def score_documents(docs: DataFrame, vocabulary: str, training: str, text: str =
     rows = stored(docs.select(
         F.struct(*rest).alias("own"), F.coalesce(text, F.lit("")).alias("text"),
         F.coalesce(F.col(training), F.lit(False)).alias("training"), F.spark_partition_id().alias("block"),
-        F.monotonically_increasing_id().alias("row")), "texts")
+        F.monotonically_increasing_id().alias("row")), "texts", "zstd")
     words = stored(rows.select("text", "training", "block").mapInArrow(
         lambda b: _word_counts(b, sent.value), "block int, word long, n long, opening int")
                    .groupBy("block", "word").agg(F.sum("n").alias("n"), F.first("opening").alias("opening")), "words")

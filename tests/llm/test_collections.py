@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import time
 
 import numpy as np
 import xxhash
 
+from punctum.config import new_work_dir
 from punctum.llm import boilerplate, fingerprints, neighbours, shards
 from punctum.llm.preferences import format_preferences
-from punctum.llm.tables import components
+from punctum.llm.tables import components, stored, stored_meanwhile
 
 
 def grouped(links, nodes):
@@ -28,6 +31,28 @@ def grouped(links, nodes):
     return {n: root(n) for n in nodes}
 
 
+def shuffle_files(spark):
+    return set(re.findall(r"shuffle_\d+_\d+", spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString(" ")))
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    rows = stored(spark.range(1000).repartition(3), "test")
+    until = time.time() + 20
+    while shuffle_files(spark) - before and time.time() < until:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert rows.count() == 1000
+
+
+def test_rows_stored_meanwhile_are_deleted(spark):
+    folder = os.path.dirname(new_work_dir(spark, "test-meanwhile")).removeprefix("file:")
+    before = os.listdir(folder)
+    with stored_meanwhile(spark.range(1000), "test-meanwhile") as rows:
+        assert rows.count() == 1000 and len(os.listdir(folder)) == len(before) + 1
+    assert os.listdir(folder) == before
+
+
 def test_components_match_union_find(spark):
     random.seed(1)
     links = [(random.randrange(300), random.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(1000, 1040)]
