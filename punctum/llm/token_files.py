@@ -33,12 +33,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from punctum.llm.tables import stored
-from punctum.llm.text import chunks, flat_bytes, gather, hash_spans
+from punctum.llm.text import RememberedIds, chunks, distinct, flat_bytes, gather, hash_spans
 
 #: Keys of an index bucket, on average.
 BUCKET_KEYS = 500_000
 #: Text that is tokenised at once; a longer text comes alone.
 TEXT_AT_ONCE = 4 << 20
+#: The longest words whose ids are remembered.
+REMEMBERED_BYTES = 64
 #: Bytes of ids that are read at once; a longer document comes alone.
 IDS_AT_ONCE = 8 << 20
 
@@ -69,6 +71,12 @@ def _tokenizer(source: str) -> tuple[Tokenizer, np.ndarray]:
     return tokenizer, sizes
 
 
+@lru_cache(maxsize=2)
+def _remembered(source: str) -> RememberedIds:
+    """The ids of the words that this process has met."""
+    return RememberedIds(1 << 20)
+
+
 def _spans(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens: at their starts and before a blank that leads a word.
 
@@ -83,30 +91,48 @@ def _spans(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def encode(source: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after the other, and how many each has; for byte-level tokenizers.
 
-    Each distinct word is encoded once.  Words that start where a text can be cut are joined for
-    it, and told apart afterwards by the bytes that the tokens stand for.
+    Each distinct word is encoded once.  Short ones are remembered for later texts, as most words
+    come again; long ones are not, so that memory stays small.
     """
-    tokenizer, sizes = _tokenizer(source)
     starts = _spans(data, offsets)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
-    ends = np.append(starts[1:], len(data))
-    _, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    joins = (data[starts] == 32) & (ends - starts > 1) & _VISIBLE[data[np.minimum(starts + 1, len(data) - 1)]]
-    order = np.argsort(joins[where], kind="stable")  # the first words of texts, which stay alone, come first
-    size = (ends - starts)[where[order]]
-    words = gather(data, starts[where[order]], size).tobytes()
-    borders = np.append(0, np.cumsum(size))
-    alone = int((~joins[where]).sum())
+    ends, known = np.append(starts[1:], len(data)), _remembered(source)
+    hashes = hash_spans(data, starts, ends)
+    where, which = distinct(hashes)
+    size = (ends - starts)[where]
+    short, long = np.flatnonzero(size <= REMEMBERED_BYTES), np.flatnonzero(size > REMEMBERED_BYTES)
+    begin, count = np.empty((2, len(where)), np.int64)
+    begin[short], count[short] = known.look_up(
+        hashes[where[short]], lambda new: _encode_words(source, data, starts[where[short[new]]], size[short[new]]))
+    ids, begin[long], count[long] = _encode_words(source, data, starts[where[long]], size[long])
+    begin[long] += len(known.ids)
+    per = count[which]
+    run = np.append(0, np.cumsum(per))[np.searchsorted(starts, offsets)]
+    return gather(np.append(known.ids, ids), begin[which], per), np.diff(run)
+
+
+def _encode_words(source: str, data: np.ndarray, starts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of distinct words, and where those of each word begin and how many they are.
+
+    Words that start where a text can be cut are joined for the tokenizer, and told apart afterwards
+    by the bytes that the tokens stand for.
+    """
+    if not len(starts):
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    tokenizer, sizes = _tokenizer(source)
+    joins = (data[starts] == 32) & (size > 1) & _VISIBLE[data[np.minimum(starts + 1, len(data) - 1)]]
+    order = np.argsort(joins, kind="stable")  # the first words of texts, which stay alone, come first
+    words = gather(data, starts[order], size[order]).tobytes()
+    borders = np.append(0, np.cumsum(size[order]))
+    alone = int((~joins).sum())
     cuts = borders[[*range(alone), *range(alone, len(size), 50), len(size)]].tolist()
     texts = [words[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
-    ids = np.concatenate([np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.int64) for t in texts])
-    begin = np.searchsorted(np.append(0, np.cumsum(sizes[ids])), borders)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    per = np.diff(begin)[place[which]]
-    run = np.append(0, np.cumsum(per))[np.searchsorted(starts, offsets)]
-    return gather(ids, begin[place[which]], per), np.diff(run)
+    ids = np.concatenate([np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.int32) for t in texts])
+    edges = np.searchsorted(np.append(0, np.cumsum(sizes[ids])), borders)
+    begin, count = np.empty((2, len(order)), np.int64)
+    begin[order], count[order] = edges[:-1], np.diff(edges)
+    return ids, begin, count
 
 
 # ---- the perfect hash -----------------------------------------------------------------------

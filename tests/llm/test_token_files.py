@@ -36,6 +36,26 @@ def test_encoding_equals_the_library(source):
         assert own.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_words_met_before_are_not_encoded_again(source, monkeypatch):
+    tokenizer, sizes = token_files._tokenizer(source)
+    seen = []
+
+    class Counting:
+        def encode(self, text, **options):
+            seen.append(text)
+            return tokenizer.encode(text, **options)
+
+    monkeypatch.setattr(token_files, "_tokenizer", lambda _: (Counting(), sizes))
+    long = " " + "quince" * 20
+    for text in ("a medlar beside a quince", "a quince beside a medlar", f"a quince{long}", f"a medlar{long}"):
+        before = len(seen)
+        ids, _ = token_files.encode(source, *flat_bytes(pa.array([text])))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        if text.startswith("a quince beside"):
+            assert len(seen) == before
+    assert seen[-2:] == [long, long]  # long words are not kept
+
+
 def test_perfect_hash_is_gapless():
     rng = np.random.default_rng(1)
     first, second = rng.integers(0, 1 << 64, (2, 50_000), dtype=np.uint64)
