@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from punctum.llm.bpe import BytePairVocabulary, _vocabulary
-from punctum.llm.tables import stored, stored_meanwhile
+from punctum.llm.tables import freed_shuffles, stored, stored_meanwhile
 from punctum.llm.text import chunks, flat_bytes, hash_spans, word_spans
 
 WINDOW, OVERLAP = 32, 8
@@ -67,36 +68,45 @@ class Model:
     starting: np.ndarray
 
 
-def _bounded(logits: np.ndarray) -> np.ndarray:
-    np.maximum(logits, _LEAST, out=logits)
-    return np.minimum(logits, _MOST, out=logits)
+def _exponential(logits: np.ndarray) -> np.ndarray:
+    """Exponentials of the bounded logits, in their place."""
+    return np.exp(np.clip(logits, _LEAST, _MOST, out=logits), out=logits)
 
 
-def _forward(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Weights of the mixed distributions after each of the ``inputs`` (windows by positions)."""
-    x = w.embedding.take(inputs, 0) + w.position
-    q, k, v = x @ w.query, x @ w.key, x @ w.value
-    a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-    a *= np.float32(WIDTH ** -0.5)
-    np.exp(_bounded(a), out=a)
+def _turned(m: np.ndarray) -> np.ndarray:
+    """Each matrix transposed; in a row in memory, which multiplies faster."""
+    return np.ascontiguousarray(m.transpose(0, 2, 1))
+
+
+def _attend(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Weights of the mixed distributions, up to a factor for each position; and what gradients need.
+
+    Whatever treats each position by itself has a row per position, so that one multiplication does all windows.
+    """
+    x = w.embedding.take(inputs, 0)
+    x += w.position
+    x = x.reshape(-1, WIDTH)
+    q, k, v = ((x @ m).reshape(-1, WINDOW, WIDTH) for m in (w.query * np.float32(WIDTH ** -0.5), w.key, w.value))
+    a = _exponential(q @ _turned(k))
     a *= _PAST
-    a /= a @ np.ones((WINDOW, 1), np.float32)
-    c = a @ v
-    z = x @ w.own + c @ w.context + w.bias
-    np.exp(_bounded(z), out=z)
-    z /= z @ np.ones((MIXTURE, 1), np.float32)
-    return z, (x, q, k, v, a, c)
+    part = 1 / (a.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), np.float32))
+    c = (a @ v).reshape(-1, WIDTH)
+    c *= part
+    z = np.concatenate([x, c], 1) @ np.concatenate([w.own, w.context])
+    z += w.bias
+    return _exponential(z).reshape(*inputs.shape, MIXTURE), (x, q, k, v, a, part, c)
 
 
 def _mixture(w: Weights, inputs: np.ndarray) -> np.ndarray:
-    """As :func:`_forward`, but up to a factor for each position, and in fewer passes."""
-    x = w.embedding.take(inputs, 0) + w.position
-    a = (x @ (w.query * np.float32(WIDTH ** -0.5))) @ np.ascontiguousarray((x @ w.key).transpose(0, 2, 1))
-    np.exp(_bounded(a), out=a)
-    a *= _PAST
-    c = a @ np.concatenate([x @ w.value, np.ones((*inputs.shape, 1), np.float32)], 2)
-    z = x @ w.own + (c[..., :-1] / c[..., -1:]) @ w.context + w.bias
-    return np.exp(_bounded(z), out=z)
+    """As :func:`_forward`, but up to a factor for each position."""
+    return _attend(w, inputs)[0]
+
+
+def _forward(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Weights of the mixed distributions after each of the ``inputs`` (windows by positions)."""
+    z, kept = _attend(w, inputs)
+    z /= z @ np.ones((MIXTURE, 1), np.float32)
+    return z, kept
 
 
 def _summed(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,27 +114,36 @@ def _summed(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(at.astype(np.uint16) if at.max() < 1 << 16 else at, kind="stable")  # short numbers sort faster
     at = at[order]
     begin = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return at[begin], np.add.reduceat(rows[order], begin, axis=0)
+    count = np.diff(begin, append=len(at))
+    sums, several = rows.take(order[begin], 0), count > 1
+    if several.any():  # most places have one row, and need no sum
+        size = count[several]
+        sums[several] = np.add.reduceat(rows.take(order[np.repeat(several, count)], 0), np.cumsum(size) - size, axis=0)
+    return at[begin], sums
 
 
-def _gradient(w: Weights, inputs: np.ndarray, mix: np.ndarray, kept: tuple,
-              error: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _gradient(w: Weights, inputs: np.ndarray, kept: tuple, error: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct inputs, and gradients by ``error``, that of the mixture's logits.
 
     The gradient of the embedding has only the rows of these inputs.
     """
-    x, q, k, v, a, c = kept
-    flat = lambda m: m.reshape(-1, m.shape[-1])
-    dc = error @ w.context.T
-    ds = dc @ np.ascontiguousarray(v.transpose(0, 2, 1))
-    ds -= np.einsum("ijk,ijk->ij", a, ds)[..., None]
+    x, q, k, v, a, part, c = kept
+    flat, windows = lambda m: m.reshape(-1, m.shape[-1]), lambda m: m.reshape(-1, WINDOW, m.shape[-1])
+    inner = lambda m, n: (windows(m).transpose(0, 2, 1) @ windows(n)).sum(0)  # faster than all rows at once
+    error = flat(error)
+    back = error @ np.concatenate([w.own, w.context]).T
+    dc = back[:, WIDTH:] * part
+    ds = windows(dc) @ _turned(v)
+    ds -= windows(np.einsum("ij,ij->i", dc, c)[:, None])
     ds *= a
-    ds *= np.float32(WIDTH ** -0.5)
-    dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
-    dx = np.concatenate([error, dq, dk, dv], 2) @ np.concatenate([w.own, w.query, w.key, w.value], 1).T
-    where, embedding = _summed(inputs.ravel(), flat(dx))
-    return where, [embedding, dx.sum(0), flat(x).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv),
-            flat(x).T @ flat(error), flat(c).T @ flat(error), flat(error).sum(0)]
+    scale = np.float32(WIDTH ** -0.5)
+    d = np.concatenate([flat(ds @ k), flat(ds.transpose(0, 2, 1) @ q), flat(a.transpose(0, 2, 1) @ windows(dc))], 1)
+    dx = d @ np.concatenate([w.query * scale, w.key, w.value], 1).T
+    dx += back[:, :WIDTH]
+    query, key, value = np.split(inner(x, d), 3, 1)
+    where, embedding = _summed(inputs.ravel(), dx)
+    return where, [embedding, windows(dx).sum(0), query * scale, key, value, inner(x, error), inner(c, error),
+                   np.ones(len(error), np.float32) @ error]
 
 
 def _learn(model: Model, windows: np.ndarray, steps: int, batch: int = 128, rate: float = 0.02,
@@ -137,27 +156,31 @@ def _learn(model: Model, windows: np.ndarray, steps: int, batch: int = 128, rate
     mean, square = [np.zeros_like(a) for a in w.arrays()], [np.zeros_like(a) for a in w.arrays()]
     uses = np.zeros_like(model.shares)
     rng, per_pass = np.random.default_rng(seed), max(1, -(-len(windows) // batch))
-    total = -(-steps // per_pass) * per_pass
+    total, ones = -(-steps // per_pass) * per_pass, np.ones((MIXTURE, 1), np.float32)
     for step in range(total):
         if step % per_pass == 0:
             order = rng.permutation(len(windows))
         at = order[step % per_pass * batch:][:batch]
         inputs, targets = np.maximum(windows[at, :-1], 0), windows[at, 1:]
-        mix, kept = _forward(w, inputs)
-        found = mix * model.shares.take(np.maximum(targets, 0), 0)
-        found /= found @ np.ones((MIXTURE, 1), np.float32) + np.float32(1e-30)
+        error, kept = _forward(w, inputs)
         known = targets >= 0
-        found *= known[..., None]
+        found = model.shares.take(np.maximum(targets, 0), 0)
+        found *= error
+        found *= known[..., None] / (found @ ones + np.float32(1e-30))
         if step >= total - per_pass:
             where, sums = _summed(targets[known], found[known])
             uses[where] += sums
-        error = (mix * known[..., None] - found) / max(int(known.sum()), 1)
-        where, gradients = _gradient(w, inputs, mix, kept, error)
+        error *= known[..., None] / np.float32(max(int(known.sum()), 1))
+        found /= np.float32(max(int(known.sum()), 1))
+        error -= found
+        where, gradients = _gradient(w, inputs, kept, error)
         for a, m, s, g in zip(w.arrays(), mean, square, gradients):
             own = where if a is w.embedding else slice(None)  # other subwords keep their embedding
-            m[own] += 0.1 * (g - m[own])
-            s[own] += 0.01 * (g * g - s[own])
-            a[own] -= rate * (1 - 0.9 * step / total) * (m[own] / (1 - 0.9 ** (step + 1))) / (np.sqrt(s[own] / (1 - 0.99 ** (step + 1))) + 1e-8)
+            now, spread = m[own], s[own]
+            now += 0.1 * (g - now)
+            spread += 0.01 * (g * g - spread)
+            m[own], s[own] = now, spread
+            a[own] -= rate * (1 - 0.9 * step / total) / (1 - 0.9 ** (step + 1)) * now / (np.sqrt(spread / (1 - 0.99 ** (step + 1))) + 1e-8)
     return w, uses
 
 
@@ -286,11 +309,12 @@ def train(texts: DataFrame, vocabulary: str, rounds: int = 3, share: int = 32 <<
     size = bytes_of.size + 1
     starts = np.array([p.startswith(b" ") for p in bytes_of.pieces] + [True])
     sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    trainers = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // share)
-    dealt = texts.select("text").mapInArrow(lambda b: _training_windows(b, sent.value), "ids binary") \
-        .repartition(trainers).withColumn("trainer", F.spark_partition_id())
-    with stored_meanwhile(dealt, "windows", "zstd") as windows:
-        return _trained(windows, size, starts, trainers, rounds, steps)
+    with freed_shuffles(texts.sparkSession):
+        trainers = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // share)
+        dealt = texts.select("text").mapInArrow(lambda b: _training_windows(b, sent.value), "ids binary") \
+            .repartition(trainers).withColumn("trainer", F.spark_partition_id())
+        with stored_meanwhile(dealt, "windows", "zstd") as windows:
+            return _trained(windows, size, starts, trainers, rounds, steps)
 
 
 def _trained(windows: DataFrame, size: int, starts: np.ndarray, trainers: int, rounds: int, steps: int) -> Model:
@@ -444,21 +468,21 @@ def score_documents(docs: DataFrame, vocabulary: str, training: str, text: str =
         F.struct(*rest).alias("own"), F.coalesce(text, F.lit("")).alias("text"),
         F.coalesce(F.col(training), F.lit(False)).alias("training"), F.spark_partition_id().alias("block"),
         F.monotonically_increasing_id().alias("row")), "texts", "zstd")
+    everywhere = W.partitionBy("word")  # a row per block
     words = stored(rows.select("text", "training", "block").mapInArrow(
         lambda b: _word_counts(b, sent.value), "block int, word long, n long, opening int")
-                   .groupBy("block", "word").agg(F.sum("n").alias("n"), F.first("opening").alias("opening")), "words")
-    counts = words.groupBy("word").agg(F.sum("n").alias("n"), F.first("opening").alias("opening")).where("n > 0")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+                   .groupBy("block", "word").agg(F.sum("n").alias("n"), F.first("opening").alias("opening"))
+                   .select("block", "word", "opening", F.sum("n").over(everywhere).alias("n"),
+                           (F.col("block") == F.min("block").over(everywhere)).alias("once")).where("n > 0"), "words")
     ends = rows.where("training").count()
-    total, distinct = total + ends, distinct + (ends > 0)
     size = _vocabulary(vocabulary).size
     openings = np.zeros((size + 1, 2), np.int64)  # a row per subword of the vocabulary
-    for found in counts.groupBy("opening").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
+    for found in words.where("once").groupBy("opening").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
         openings[found["opening"]] = found["n"], found["types"]
+    total, distinct = int(openings[:, 0].sum()) + ends, int(openings[:, 1].sum()) + (ends > 0)
     openings[size] = ends, 1
     model = context.broadcast(train(rows.where("training"), vocabulary))
-    of_block = words.select("block", "word").join(counts.drop("opening"), "word") \
-        .select("block", "word", "n", F.lit(None).cast("long").alias("row"), F.lit(None).cast("string").alias("text"))
+    of_block = words.select("block", "word", "n", F.lit(None).cast("long").alias("row"), F.lit(None).cast("string").alias("text"))
     read = rows.select("block", F.lit(None).cast("long").alias("word"), F.lit(None).cast("long").alias("n"), "row", "text")
     scored = of_block.union(read).repartition("block").sortWithinPartitions("block", F.col("word").isNull()) \
         .mapInArrow(_scorer(model, sent, context.broadcast(openings), total, distinct),

@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 
 from punctum.config import new_work_dir
-from punctum.llm import boilerplate, fingerprints, neighbours, shards
+from punctum.llm import attention, boilerplate, bpe, fingerprints, neighbours, shards
 from punctum.llm.preferences import format_preferences
 from punctum.llm.tables import components, stored, stored_meanwhile
 
@@ -35,16 +35,28 @@ def shuffle_files(spark):
     return set(re.findall(r"shuffle_\d+_\d+", spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString(" ")))
 
 
-def test_stored_rows_leave_no_shuffle_files(spark):
-    before = shuffle_files(spark)
-    rows = stored(spark.range(1000).repartition(3), "test")
+def shuffle_files_left(spark, before):
     until = time.time() + 20
     while shuffle_files(spark) - before and time.time() < until:  # Spark deletes them in the background
         time.sleep(0.1)
-    assert not shuffle_files(spark) - before
+    return shuffle_files(spark) - before
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    rows = stored(spark.range(1000).repartition(3), "test")
+    assert not shuffle_files_left(spark, before)
     assert rows.count() == 1000
 
 
+def test_training_leaves_no_shuffle_files(spark):
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = spark.createDataFrame([(f"ash elm oak {i % 7} " * 20,) for i in range(100)], "text string")
+    before = shuffle_files(spark)
+    attention.train(texts, vocabulary, share=4000, steps=2)
+    assert not shuffle_files_left(spark, before)
+
+
 def test_rows_stored_meanwhile_are_deleted(spark):
     folder = os.path.dirname(new_work_dir(spark, "test-meanwhile")).removeprefix("file:")
     before = os.listdir(folder)
